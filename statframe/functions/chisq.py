@@ -12,6 +12,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def chi2_upper_tail(x: float, dof: int) -> float:
@@ -38,7 +39,7 @@ def chi2_upper_tail(x: float, dof: int) -> float:
     return min(1.0, max(0.0, total))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_tail_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(
         [chi2_upper_tail(None if pd.isna(a) else float(a), None if pd.isna(b) else int(b))
