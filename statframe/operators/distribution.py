@@ -187,7 +187,11 @@ def histogram(df: DataFrame, value: str, k: int = 10, by: Sequence[str] = ()) ->
     by = list(by)
     x = F.col(value).cast("double")
     finite = df.where(usable(value) & (F.abs(x) != float("inf"))).select(*by, x.alias("__x"))
-    stats = finite.groupBy(*by).agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
+    stats = (
+        finite.groupBy(*by)
+        .agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
+        .where(F.col("__lo").isNotNull())
+    )
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(k))
     binned = join_on_keys(finite, stats, by).select(
         *by,

@@ -129,14 +129,14 @@ def chi_square_goodness_of_fit(
     Returns one row: categories, n, statistic, dof, p_value, reject.
     """
     obs = observed.groupBy(category).agg(F.sum(count).alias("__o"))
-    exp = expected.select(category, F.col(share).cast("double").alias("__s"))
-    total_share = exp.agg(F.sum("__s").alias("__S"))
+    exp = expected.select(category, F.col(share).cast("double").alias("__share"))
+    total_share = exp.agg(F.sum("__share").alias("__share_total"))
     cells = exp.join(obs, on=category, how="left").withColumn(
         "__o", F.coalesce(F.col("__o"), F.lit(0)).cast("long")
     )
     totals = cells.agg(F.sum("__o").alias("__n"))
     cells = join_on_keys(join_on_keys(cells, total_share, []), totals, [])
-    e = F.col("__n") * F.col("__s") / F.col("__S")
+    e = F.col("__n") * F.col("__share") / F.col("__share_total")
     res = cells.agg(
         F.count(F.lit(1)).cast("int").alias("categories"),
         F.max("__n").cast("long").alias("n"),
