@@ -39,3 +39,82 @@ def poisson1_count(u: Column, upto: int = 30) -> Column:
     for k, p in reversed(list(enumerate(poisson_cdf(1.0, upto)))):
         expr = F.when(u < F.lit(p), F.lit(k)).otherwise(expr)
     return expr.cast("int")
+
+
+# Counter-based draws for numpy inside tasks: a uniform from a 64-bit mix of
+# (cell key, replicate), turned into a Poisson(m) count by inverting the CDF.
+# Any single weight can be recomputed on its own, in any task.
+
+_C1 = 0xBF58476D1CE4E5B9
+_C2 = 0x94D049BB133111EB
+_GOLDEN = 0x9E3779B97F4A7C15
+
+
+def _mix64(x):
+    """The splitmix64 finaliser on an array of uint64."""
+    import numpy as np
+
+    with np.errstate(over="ignore"):
+        x = x ^ (x >> np.uint64(30))
+        x = x * np.uint64(_C1)
+        x = x ^ (x >> np.uint64(27))
+        x = x * np.uint64(_C2)
+        return x ^ (x >> np.uint64(31))
+
+
+def counter_uniforms(keys, replicates):
+    """Uniforms in [0, 1) for every (key, replicate): shape (len(keys), len(replicates))."""
+    import numpy as np
+
+    k = np.asarray(keys).astype(np.int64).view(np.uint64)
+    r = np.asarray(replicates).astype(np.uint64)
+    with np.errstate(over="ignore"):
+        rmix = _mix64(r * np.uint64(_GOLDEN) + np.uint64(_GOLDEN))
+        h = _mix64(k[:, None] ^ rmix[None, :])
+    return (h >> np.uint64(11)).astype(np.float64) * (1.0 / 2.0**53)
+
+
+class PoissonTable:
+    """Cumulative Poisson(m) tables, built on demand and cached per task."""
+
+    def __init__(self):
+        self._cache = {}
+
+    def cdf(self, m: int):
+        import numpy as np
+
+        t = self._cache.get(m)
+        if t is None:
+            spread = 12.0 * math.sqrt(m) + 25.0
+            lo = max(0, int(m - spread))
+            hi = int(m + spread) + 1
+            ks = np.arange(lo, hi + 1, dtype=np.float64)
+            log_m = math.log(m)
+            log_first = lo * log_m - m - math.lgamma(lo + 1.0)
+            steps = np.concatenate([[0.0], log_m - np.log(ks[1:])])
+            pmf = np.exp(log_first + np.cumsum(steps))
+            t = (lo, np.cumsum(pmf))
+            self._cache[m] = t
+        return t
+
+    def draw(self, m: int, u):
+        """Poisson(m) counts for uniforms ``u`` (any shape)."""
+        import numpy as np
+
+        lo, cdf = self.cdf(int(m))
+        idx = np.searchsorted(cdf, u, side="right")
+        return lo + np.minimum(idx, len(cdf) - 1)
+
+
+def poisson_weights(keys, counts, replicates, table: PoissonTable | None = None):
+    """Poisson(count) weights per (row, replicate); rows keyed by ``keys``."""
+    import numpy as np
+
+    table = table or PoissonTable()
+    u = counter_uniforms(keys, replicates)
+    counts = np.asarray(counts).astype(np.int64)
+    out = np.empty(u.shape, dtype=np.int64)
+    for m in np.unique(counts):
+        rows = counts == m
+        out[rows] = table.draw(int(m), u[rows])
+    return out

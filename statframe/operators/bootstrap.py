@@ -9,11 +9,14 @@ them. Work therefore grows with the number of distinct (group, value) pairs
 times the replicates, not with the rows; a hot group is spread over as many
 tasks as it has distinct values.
 
-Draws come from a generator seeded by a hash of (seed, group, stream, value),
-so results depend only on the seed and the data. Each task adds up its
-weighted sums per (group, replicate); Spark then merges them in a grouped
-aggregate. Interval ends are read from the sorted replicate statistics, whose
-number per group is bounded by the replicate count.
+Weights are counter-based: a uniform from a 64-bit mix of (cell key,
+replicate), with the cell key a hash of (seed, group, value), is turned into
+a Poisson(m) count by inverting its CDF. Results depend only on the seed and
+the data, never on partitioning, and any single weight can be recomputed in
+any task. Each task adds up its weighted sums per (group, replicate); Spark
+then merges them in a grouped aggregate. Interval ends are read from the
+sorted replicate statistics, whose number per group is bounded by the
+replicate count.
 """
 
 from __future__ import annotations
@@ -24,12 +27,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statframe.functions.columns import join_on_keys, usable
 from statframe.functions.resampling import hash_uniform, poisson1_count
 
-_MASK64 = (1 << 64) - 1
-
 # A user statistic of weighted rows: (rows with keys, "value", "weight"; key
 # column names) -> DataFrame of keys and "stat".
 WeightedStatistic = Callable[[DataFrame, list[str]], DataFrame]
@@ -51,7 +53,7 @@ def resample(df: DataFrame, key: str, seed: int, upto: int = 30) -> DataFrame:
 def _value_cells(
     df: DataFrame, value: str, keys: Sequence[str], seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Distinct (keys, value) with multiplicity m and a 64-bit draw seed; and the
+    """Distinct (keys, value) with multiplicity m and a 64-bit draw key; and the
     table mapping each group hash to its key values."""
     keys = list(keys)
     nulls = [F.col(k).isNull() for k in keys]
@@ -67,31 +69,45 @@ def _value_cells(
     return cells.select("__g", "__x", "__m", "__key"), groups
 
 
-def _draws(key: int, m: int, replicates: int) -> np.ndarray:
-    rng = np.random.Generator(np.random.PCG64(int(key) & _MASK64))
-    return rng.poisson(float(m), replicates)
+def _spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Repartition CPU-heavy Python work over every core; an explicit partition
+    count is kept as is by adaptive execution."""
+    spark = df.sparkSession
+    n = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+    )
+    return df.repartition(n, *cols)
+
 
+_CHUNK_DRAWS = 4_000_000
 
-def _mean_partials(replicates: int):
-    reps = np.arange(replicates, dtype=np.int32)
 
+def _mean_partials(replicates: int):
     def run(batches):
+        from statframe.functions.resampling import PoissonTable, poisson_weights
+
+        table = PoissonTable()
+        reps = np.arange(replicates, dtype=np.int64)
         acc: dict[int, list[np.ndarray]] = {}
+        step = max(1, _CHUNK_DRAWS // replicates)
         for pdf in batches:
-            g = pdf["__g"].to_numpy()
-            x = pdf["__x"].to_numpy()
-            m = pdf["__m"].to_numpy()
-            k = pdf["__key"].to_numpy()
-            for i in range(len(pdf)):
-                w = _draws(k[i], m[i], replicates)
-                a = acc.get(int(g[i]))
-                if a is None:
-                    a = acc[int(g[i])] = [np.zeros(replicates), np.zeros(replicates)]
-                a[0] += w
-                a[1] += w * x[i]
+            for lo in range(0, len(pdf), step):
+                part = pdf.iloc[lo:lo + step]
+                g = part["__g"].to_numpy()
+                x = part["__x"].to_numpy()
+                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
+                for gk in np.unique(g):
+                    rows = g == gk
+                    a = acc.get(int(gk))
+                    if a is None:
+                        a = acc[int(gk)] = [np.zeros(replicates), np.zeros(replicates)]
+                    wg = w[rows]
+                    a[0] += wg.sum(axis=0)
+                    a[1] += x[rows] @ wg
         for gk, (sw, swx) in acc.items():
             yield pd.DataFrame(
-                {"__g": np.full(replicates, gk, dtype=np.int64), "replicate": reps,
+                {"__g": np.full(replicates, gk, dtype=np.int64), "replicate": reps.astype(np.int32),
                  "__sw": sw, "__swx": swx}
             )
 
@@ -100,28 +116,137 @@ def _mean_partials(replicates: int):
 
 def _weighted_rows(replicates: int):
     def run(batches):
+        from statframe.functions.resampling import PoissonTable, poisson_weights
+
+        table = PoissonTable()
+        reps = np.arange(replicates, dtype=np.int64)
+        step = max(1, _CHUNK_DRAWS // replicates)
+        for pdf in batches:
+            for lo in range(0, len(pdf), step):
+                part = pdf.iloc[lo:lo + step]
+                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
+                i, r = np.nonzero(w)
+                if len(i):
+                    yield pd.DataFrame({
+                        "__g": part["__g"].to_numpy()[i],
+                        "replicate": r.astype(np.int32),
+                        "value": part["__x"].to_numpy()[i],
+                        "weight": w[i, r],
+                    })
+
+    return run
+
+
+def _slab_totals(replicates: int):
+    """Per task: each replicate's total weight per (group, slab)."""
+    def run(batches):
+        from statframe.functions.resampling import PoissonTable, poisson_weights
+
+        table = PoissonTable()
+        reps = np.arange(replicates, dtype=np.int64)
+        acc: dict[tuple[int, int], np.ndarray] = {}
+        step = max(1, _CHUNK_DRAWS // replicates)
         for pdf in batches:
-            g = pdf["__g"].to_numpy()
-            x = pdf["__x"].to_numpy()
-            m = pdf["__m"].to_numpy()
-            k = pdf["__key"].to_numpy()
-            parts = []
-            for i in range(len(pdf)):
-                w = _draws(k[i], m[i], replicates)
-                r = np.nonzero(w)[0]
-                parts.append((np.full(len(r), g[i], dtype=np.int64), r.astype(np.int32),
-                              np.full(len(r), x[i]), w[r].astype(np.int64)))
-            if parts:
-                yield pd.DataFrame({
-                    "__g": np.concatenate([p[0] for p in parts]),
-                    "replicate": np.concatenate([p[1] for p in parts]),
-                    "value": np.concatenate([p[2] for p in parts]),
-                    "weight": np.concatenate([p[3] for p in parts]),
-                })
+            for lo in range(0, len(pdf), step):
+                part = pdf.iloc[lo:lo + step]
+                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
+                g = part["__g"].to_numpy()
+                sl = part["__slab"].to_numpy()
+                pairs = np.stack([g, sl], axis=1)
+                uniq, inv = np.unique(pairs, axis=0, return_inverse=True)
+                sums = np.zeros((len(uniq), replicates))
+                np.add.at(sums, inv.ravel(), w)
+                for j, (gk, sk) in enumerate(uniq):
+                    key = (int(gk), int(sk))
+                    if key in acc:
+                        acc[key] += sums[j]
+                    else:
+                        acc[key] = sums[j]
+        for (gk, sk), tot in acc.items():
+            yield pd.DataFrame({
+                "__g": np.full(replicates, gk, dtype=np.int64),
+                "__slab": np.full(replicates, sk, dtype=np.int64),
+                "replicate": reps.astype(np.int32),
+                "__w": tot,
+            })
 
     return run
 
 
+@F.pandas_udf(T.LongType())
+def _weight_of(key: pd.Series, m: pd.Series, replicate: pd.Series) -> pd.Series:
+    """The Poisson(m) weight of one (cell, replicate), as drawn in every pass."""
+    from statframe.functions.resampling import PoissonTable, counter_uniforms
+
+    table = PoissonTable()
+    k = key.to_numpy()
+    r = replicate.to_numpy().astype(np.int64)
+    u = np.empty(len(k))
+    for rv in np.unique(r):
+        rows = r == rv
+        u[rows] = counter_uniforms(k[rows], np.array([rv]))[:, 0]
+    mm = m.to_numpy().astype(np.int64)
+    out = np.empty(len(k), dtype=np.int64)
+    for mv in np.unique(mm):
+        rows = mm == mv
+        out[rows] = table.draw(int(mv), u[rows])
+    return pd.Series(out)
+
+
+class Quantile:
+    """Bootstrap statistic: the smallest value with at least ``p`` of the
+    resample at or below it (for p = 0.5, the lower median)."""
+
+    def __init__(self, p: float, per_octave: int = 8):
+        if not 0 < p <= 1:
+            raise ValueError("p must lie in (0, 1]")
+        self.p = p
+        self.per_octave = per_octave
+
+
+def _quantile_replicates(cells: DataFrame, replicates: int, q: Quantile) -> DataFrame:
+    """Exact quantile of every replicate in two passes over the value cells.
+
+    Pass one adds up each replicate's weight per coarse value slab and finds
+    the slab holding its quantile. Pass two recomputes the weights of only the
+    cells in those slabs and orders them, so no replicate ever orders all
+    values.
+    """
+    from pyspark.sql import Window
+
+    from statframe.functions.columns import value_slab
+
+    cells = cells.withColumn("__slab", value_slab("__x", q.per_octave))
+    totals = _spread(cells, "__g", "__slab").mapInPandas(
+        _slab_totals(replicates), "__g long, __slab long, replicate int, __w double"
+    )
+    totals = totals.groupBy("__g", "__slab", "replicate").agg(F.sum("__w").alias("__w"))
+    w = Window.partitionBy("__g", "replicate")
+    ordered = totals.select(
+        "__g", "__slab", "replicate", "__w",
+        F.sum("__w").over(w.orderBy("__slab").rowsBetween(Window.unboundedPreceding, 0)).alias("__cum"),
+        F.sum("__w").over(w).alias("__total"),
+    ).where(F.col("__total") > 0)
+    need = F.lit(q.p) * F.col("__total")
+    target = (
+        ordered.where(F.col("__cum") >= need)
+        .groupBy("__g", "replicate")
+        .agg(F.min(F.struct("__slab", (F.col("__cum") - F.col("__w")).alias("__before"),
+                            "__total")).alias("__t"))
+        .select("__g", "replicate", "__t.__slab", "__t.__before", "__t.__total")
+    )
+    inside = target.join(cells, ["__g", "__slab"]).withColumn(
+        "__wt", _weight_of("__key", "__m", "replicate")
+    ).where(F.col("__wt") > 0)
+    run = Window.partitionBy("__g", "replicate").orderBy("__x").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    inside = inside.withColumn("__cum", F.col("__before") + F.sum("__wt").over(run))
+    return inside.groupBy("__g", "replicate").agg(
+        F.min(F.when(F.col("__cum") >= F.lit(q.p) * F.col("__total"), F.col("__x"))).alias("stat")
+    )
+
+
 def weighted_mean(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Mean of a resample given as (keys, value, weight) rows."""
     return rows.groupBy(*keys).agg(
@@ -129,15 +254,9 @@ def weighted_mean(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def weighted_quantile(p: float) -> WeightedStatistic:
+def weighted_quantile(p: float) -> Quantile:
     """The smallest value with at least p of the resample's weight at or below it."""
-    from statframe.operators.distribution import exact_quantiles
-
-    def stat(rows: DataFrame, keys: list[str]) -> DataFrame:
-        q = exact_quantiles(rows, "value", {"stat": p}, keys, weight="weight")
-        return q.select(*keys, "stat")
-
-    return stat
+    return Quantile(p)
 
 
 def bootstrap_replicates(
@@ -146,29 +265,34 @@ def bootstrap_replicates(
     by: Sequence[str] = (),
     replicates: int = 1000,
     seed: int = 0,
-    statistic: str | WeightedStatistic = "mean",
+    statistic: str | Quantile | WeightedStatistic = "mean",
 ) -> DataFrame:
     """The statistic of every bootstrap replicate, per group.
 
     Returns (by..., replicate, stat). Replicates whose resample is empty are
-    dropped. ``statistic`` is "mean" (computed from per-task partial sums) or
-    a function of weighted rows such as :func:`weighted_quantile`.
+    dropped. ``statistic`` is "mean" (from per-task partial sums), a
+    :class:`Quantile`, or any function of weighted rows (keys, value, weight),
+    for which every cell's non-zero weights are materialised.
     """
     by = list(by)
     cells, groups = _value_cells(df, value, by, seed)
-    if statistic == "mean":
+    if isinstance(statistic, str) and statistic == "mean":
         schema = "__g long, replicate int, __sw double, __swx double"
-        parts = cells.mapInPandas(_mean_partials(replicates), schema)
+        parts = _spread(cells, "__key").mapInPandas(_mean_partials(replicates), schema)
         stats = (
             parts.groupBy("__g", "replicate")
             .agg(F.sum("__sw").alias("__sw"), F.sum("__swx").alias("__swx"))
             .where(F.col("__sw") > 0)
             .select("__g", "replicate", (F.col("__swx") / F.col("__sw")).alias("stat"))
         )
-    else:
+    elif isinstance(statistic, Quantile):
+        stats = _quantile_replicates(cells, replicates, statistic)
+    elif callable(statistic):
         schema = "__g long, replicate int, value double, weight long"
-        rows = cells.mapInPandas(_weighted_rows(replicates), schema)
+        rows = _spread(cells, "__key").mapInPandas(_weighted_rows(replicates), schema)
         stats = statistic(rows, ["__g", "replicate"])
+    else:
+        raise ValueError("statistic must be 'mean', a Quantile or a function of weighted rows")
     return join_on_keys(stats, groups, ["__g"]).select(*by, "replicate", "stat")
 
 
@@ -198,7 +322,7 @@ def bootstrap_ci(
     replicates: int = 1000,
     tail: float = 0.025,
     seed: int = 0,
-    statistic: str | WeightedStatistic = "mean",
+    statistic: str | Quantile | WeightedStatistic = "mean",
 ) -> DataFrame:
     """Bootstrap percentile interval of a statistic per group: (by..., low, high)."""
     reps = bootstrap_replicates(df, value, by, replicates, seed, statistic)

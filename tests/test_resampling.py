@@ -79,3 +79,43 @@ def test_diff_interval_of_a_column_against_itself_contains_zero(spark, sample):
 def test_tail_must_be_below_half(spark, sample):
     with pytest.raises(ValueError):
         boot.bootstrap_ci(sample, "x", (), 10, 0.6, seed=1)
+
+
+
+def _local_replicates(cells, replicates, stat):
+    """Replicate statistics computed in numpy from the same per-cell weights."""
+    import numpy as np
+
+    from statframe.functions.resampling import poisson_weights
+
+    keys = np.array([c["__key"] for c in cells], dtype=np.int64)
+    m = np.array([c["__m"] for c in cells], dtype=np.int64)
+    x = np.array([c["__x"] for c in cells])
+    w = poisson_weights(keys, m, np.arange(replicates))
+    order = np.argsort(x, kind="stable")
+    out = {}
+    for r in range(replicates):
+        wr = w[:, r]
+        if wr.sum() == 0:
+            continue
+        if stat == "mean":
+            out[r] = float((wr * x).sum() / wr.sum())
+        else:
+            cum = np.cumsum(wr[order])
+            out[r] = float(x[order][np.searchsorted(cum, stat * wr.sum(), side="left")])
+    return out
+
+
+@pytest.mark.parametrize("stat", ["mean", 0.5, 0.9])
+def test_replicates_match_brute_force(spark, stat):
+    rnd = random.Random(21)
+    rows = [(round(rnd.expovariate(0.05), 1),) for _ in range(600)] + [(7.0,)] * 40
+    df = spark.createDataFrame(rows, "x double").withColumn("t", F.lit(1))
+    cells, _ = boot._value_cells(df, "x", ["t"], seed=17)
+    local = _local_replicates(cells.collect(), 120, stat)
+    statistic = "mean" if stat == "mean" else boot.Quantile(stat)
+    got = {r["replicate"]: r["stat"] for r in
+           boot.bootstrap_replicates(df, "x", ["t"], 120, seed=17, statistic=statistic).collect()}
+    assert set(got) == set(local)
+    for r, v in local.items():
+        assert got[r] == pytest.approx(v, rel=1e-12)
