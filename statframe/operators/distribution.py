@@ -76,16 +76,56 @@ def exact_quantiles(
     """Exact quantiles per group: for each p, the smallest usable value v with at
     least p*n values at or below v. Each quantile is an observed value.
 
-    Returns the group keys, ``n`` and one column per entry of ``probs``.
+    Values are counted per (group, value) and per (group, slab). The slab
+    totals (few per group) locate, for every p, the slab holding the
+    quantile and the count below it; only the values of those slabs are then
+    ordered. Returns the group keys, ``n`` and one column per entry of ``probs``.
     """
-    cc = cumulative_counts(df, value, by, weight)
-    aggs = [
-        F.min(F.when(F.col("cum_n") >= F.lit(float(p)) * F.col("total"), F.col(value)))
-        .cast("double")
-        .alias(name)
-        for name, p in probs.items()
-    ]
-    return cc.groupBy(*by).agg(F.max("total").alias("n"), *aggs)
+    by = list(by)
+    w = F.col(weight) if weight else F.lit(1)
+    counts = (
+        df.where(usable(value))
+        .groupBy(*by, value)
+        .agg(F.sum(w).cast("long").alias("n"))
+        .withColumn("__slab", value_slab(value))
+    )
+    slabs = counts.groupBy(*by, "__slab").agg(F.sum("n").alias("__slab_n"))
+    in_order = _window(by).orderBy("__slab")
+    slabs = slabs.select(
+        *by,
+        "__slab",
+        "__slab_n",
+        F.sum("__slab_n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("__cum"),
+        F.sum("__slab_n").over(_window(by)).alias("__total"),
+    )
+    names = list(probs)
+    # For each p: the first slab whose running total reaches p * n.
+    targets = slabs.select(
+        *by,
+        "__slab",
+        (F.col("__cum") - F.col("__slab_n")).alias("__before"),
+        "__total",
+        F.explode(F.array(*[
+            F.when(
+                (F.col("__cum") >= F.lit(float(probs[k])) * F.col("__total"))
+                & (F.col("__cum") - F.col("__slab_n") < F.lit(float(probs[k])) * F.col("__total")),
+                F.lit(i),
+            )
+            for i, k in enumerate(names)
+        ])).alias("__q"),
+    ).where(F.col("__q").isNotNull())
+    inside = join_on_keys(counts, targets, by + ["__slab"])
+    run = Window.partitionBy(*by, "__q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("__at", F.col("__before") + F.sum("n").over(run))
+    p_of = F.element_at(F.array(*[F.lit(float(probs[k])) for k in names]), F.col("__q") + 1)
+    picked = inside.where(F.col("__at") >= p_of * F.col("__total")).groupBy(*by, "__q").agg(
+        F.min(value).alias("__v"), F.max("__total").alias("n")
+    )
+    return picked.groupBy(*by).agg(
+        F.max("n").alias("n"),
+        *[F.max(F.when(F.col("__q") == i, F.col("__v"))).cast("double").alias(k)
+          for i, k in enumerate(names)],
+    )
 
 
 def approx_quantiles(
@@ -161,19 +201,23 @@ def outlier_rows(
 def outlier_report(
     df: DataFrame, value: str, by: Sequence[str] = (), fence_table: DataFrame | None = None, **kw
 ) -> DataFrame:
-    """Per group: n, the quantiles, the fences and the number of outlying values."""
+    """Per group: n, the quantiles, the fences and the number of outlying values.
+
+    One pass over the rows joined to their group's fences; every group with
+    fences has at least one usable value, so no group is lost.
+    """
+    by = list(by)
     f = fence_table if fence_table is not None else quantile_fences(df, value, by, **kw)
+    extra = [c for c in f.columns if c not in by and c not in ("n", "lower", "upper")]
     x = F.col(value)
-    outside = (x < F.col("lower")) | (x > F.col("upper"))
-    if by:
-        rows = join_on_keys(df.where(usable(value)).select(*by, value), f.select(*by, "lower", "upper"), list(by))
-        counts = rows.groupBy(*by).agg(F.count_if(outside).alias("outliers"))
-        return join_on_keys(f, counts, list(by), "left").withColumn(
-            "outliers", F.coalesce(F.col("outliers"), F.lit(0)).cast("long")
-        )
-    rows = join_on_keys(df.where(usable(value)).select(value), f.select("lower", "upper"), [])
-    counts = rows.agg(F.count_if(outside).alias("outliers"))
-    return join_on_keys(f, counts, [])
+    rows = join_on_keys(df.where(usable(value)).select(*by, value), f.drop("n"), by)
+    return rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.max(c).alias(c) for c in extra],
+        F.max("lower").alias("lower"),
+        F.max("upper").alias("upper"),
+        F.count_if((x < F.col("lower")) | (x > F.col("upper"))).cast("long").alias("outliers"),
+    )
 
 
 def histogram(df: DataFrame, value: str, k: int = 10, by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.columns import col_of, usable_value
+from statframe.functions.columns import col_of, join_on_keys, usable_value
 
 # Names of the fourteen summary statistics, in output order.
 SUMMARY_FIELDS = [
@@ -81,11 +81,29 @@ def summary_statistics(
     ``stddev`` and ``variance`` are the sample forms. With ``exact_distinct``
     Spark adds one shuffle keyed by (group, value) for the exact count.
     """
-    return df.groupBy(*by).agg(
-        *summary_columns(value, exact_distinct=exact_distinct, empty_sum_zero=empty_sum_zero)
+    cols = summary_columns(value, exact_distinct=False, empty_sum_zero=empty_sum_zero)
+    stats = df.groupBy(*by).agg(*cols)
+    if not exact_distinct:
+        return stats
+    distinct = exact_distinct_count(df, value, by)
+    return join_on_keys(stats.drop("distinct"), distinct, list(by), "left").select(
+        *by,
+        *[F.coalesce(F.col("distinct"), F.lit(0)).alias("distinct") if k == "distinct" else F.col(k)
+          for k in SUMMARY_FIELDS],
     )
 
 
+def exact_distinct_count(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact number of distinct usable values per group, as its own aggregate.
+
+    Kept apart from other aggregates so Spark's distinct rewrite does not
+    build their buffers (sketches included) once per distinct value.
+    """
+    x = usable_value(F.col(value).cast("double"))
+    pairs = df.select(*by, x.alias("__x")).where(F.col("__x").isNotNull()).distinct()
+    return pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("distinct"))
+
+
 # Statistics of the several-column summary, in output order.
 MANY_FIELDS = [
     "count",
@@ -199,9 +217,11 @@ def distinct_count(
 ) -> DataFrame:
     """Exact and approximate (HyperLogLog++) number of distinct usable values."""
     x = usable_value(F.col(value))
-    return df.groupBy(*by).agg(
-        F.count_distinct(x).alias("distinct"),
-        F.approx_count_distinct(x, rsd).alias("approx_distinct"),
+    approx = df.groupBy(*by).agg(F.approx_count_distinct(x, rsd).alias("approx_distinct"))
+    exact = exact_distinct_count(df, value, by)
+    out = join_on_keys(approx, exact, list(by), "left")
+    return out.select(
+        *by, F.coalesce(F.col("distinct"), F.lit(0)).alias("distinct"), "approx_distinct"
     )
 
 

@@ -44,8 +44,12 @@ def store_sales_profile(spark: SparkSession, data_dir: str, accuracy: int = 1000
     x = F.when(usable("Sales"), F.col("Sales"))
     q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
     stats = typed.agg(
-        F.count(F.lit(1)).alias("rows"), *summ.summary_columns("Sales"), q.alias("__q")
-    ).select(
+        F.count(F.lit(1)).alias("rows"),
+        *summ.summary_columns("Sales", exact_distinct=False),
+        q.alias("__q"),
+    )
+    stats = join_on_keys(stats.drop("distinct"), summ.exact_distinct_count(typed, "Sales"), [])
+    stats = stats.select(
         "rows",
         *summ.SUMMARY_FIELDS,
         F.col("__q")[0].alias("q1"),
