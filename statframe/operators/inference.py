@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statframe.functions.chisq import chi2_tail
@@ -65,26 +65,31 @@ def chi_square_independence(
     cells (r*c) and min_observed (absent cells count as 0).
     """
     by = list(by)
-    if (cells.schema[observed].dataType.typeName() not in ("long", "integer", "short", "byte")):
+    if cells.schema[observed].dataType.typeName() not in ("long", "integer", "short", "byte"):
         raise ValueError("observed counts must be integers")
-    o = cells.groupBy(*by, row_key, col_key).agg(F.sum(observed).alias("__o"))
-    row_tot = o.groupBy(*by, row_key).agg(F.sum("__o").alias("__R")).where(F.col("__R") > 0)
-    col_tot = o.groupBy(*by, col_key).agg(F.sum("__o").alias("__C")).where(F.col("__C") > 0)
-    sizes = join_on_keys(
-        row_tot.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.sum("__R").alias("n")),
-        col_tot.groupBy(*by).agg(F.count(F.lit(1)).alias("columns")),
-        by,
+    # Cells are summed once; every marginal is a window over that small table,
+    # so the input is scanned a single time.
+    o = (
+        cells.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
+        .groupBy(*by, row_key, col_key)
+        .agg(F.sum(observed).alias("__o"))
     )
-    kept = join_on_keys(join_on_keys(o, row_tot, by + [row_key]), col_tot, by + [col_key])
-    kept = join_on_keys(kept, sizes.select(*by, "n"), by)
-    e = F.col("__R").cast("double") * F.col("__C") / F.col("n")
-    part = kept.groupBy(*by).agg(
+    o = o.withColumns({
+        "__R": F.sum("__o").over(Window.partitionBy(*by, row_key)),
+        "__C": F.sum("__o").over(Window.partitionBy(*by, col_key)),
+    }).where((F.col("__R") > 0) & (F.col("__C") > 0))
+    group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    o = o.withColumn("__n", F.sum("__o").over(group))
+    e = F.col("__R").cast("double") * F.col("__C") / F.col("__n")
+    res = o.groupBy(*by).agg(
+        F.count_distinct(row_key).alias("rows"),
+        F.count_distinct(col_key).alias("columns"),
+        F.max("__n").alias("n"),
         F.sum((F.col("__o") - e) * (F.col("__o") - e) / e).alias("__terms"),
         F.sum(e).alias("__expected"),
         F.count(F.lit(1)).alias("__present"),
         F.min("__o").alias("__min_present"),
     )
-    res = join_on_keys(sizes, part, by)
     stat = F.greatest(
         F.col("__terms") + (F.col("n").cast("double") - F.col("__expected")), F.lit(0.0)
     )
@@ -97,7 +102,8 @@ def chi_square_independence(
         stat.alias("statistic"),
         dof.alias("dof"),
         (F.col("rows") * F.col("columns")).cast("int").alias("cells"),
-        F.when(F.col("__present") < F.col("rows") * F.col("columns"), F.least(F.lit(0).cast("long"), F.col("__min_present")))
+        F.when(F.col("__present") < F.col("rows") * F.col("columns"),
+               F.least(F.lit(0).cast("long"), F.col("__min_present")))
         .otherwise(F.col("__min_present"))
         .cast("long")
         .alias("min_observed"),

@@ -277,3 +277,16 @@ def test_prepare_operators(spark):
     assert proj.columns == ["i", "d"]
     casted = prep.cast_columns(spark.createDataFrame([("1.5",), ("x",)], "t string"), {"t": "double"})
     assert [r["t"] for r in casted.collect()] == [1.5, None]
+
+
+def test_chi2_tail_expression_matches_python(spark):
+    from statframe.functions.chisq import chi2_tail
+
+    cases = [(x, k) for k in [1, 2, 3, 4, 5, 7, 10, 25, 101] for x in
+             [0.01, 0.5, 1.0, 2.5, 4.0, 9.0, 20.0, 55.0, 150.0, 400.0]]
+    cases += [(0.0, 3), (3.0, 0), (14294.802016, 5), (1e-9, 1)]
+    df = spark.createDataFrame(cases, "x double, k int")
+    got = df.select("x", "k", chi2_tail(F.col("x"), F.col("k")).alias("p")).collect()
+    for r in got:
+        want = chi2_upper_tail(r["x"], r["k"])
+        assert r["p"] == pytest.approx(want, rel=1e-9, abs=1e-13), (r["x"], r["k"])
