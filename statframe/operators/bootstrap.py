@@ -29,8 +29,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statframe.functions.columns import join_on_keys, usable
-from statframe.functions.resampling import hash_uniform, poisson1_count
+from statframe.functions.columns import join_on_keys, usable, value_slab
+from statframe.functions.resampling import (
+    PoissonTable,
+    counter_uniforms,
+    hash_uniform,
+    poisson1_count,
+    poisson_weights,
+)
 
 # A user statistic of weighted rows: (rows with keys, "value", "weight"; key
 # column names) -> DataFrame of keys and "stat".
@@ -85,8 +91,6 @@ _CHUNK_DRAWS = 4_000_000
 
 def _mean_partials(replicates: int):
     def run(batches):
-        from statframe.functions.resampling import PoissonTable, poisson_weights
-
         table = PoissonTable()
         reps = np.arange(replicates, dtype=np.int64)
         acc: dict[int, list[np.ndarray]] = {}
@@ -116,8 +120,6 @@ def _mean_partials(replicates: int):
 
 def _weighted_rows(replicates: int):
     def run(batches):
-        from statframe.functions.resampling import PoissonTable, poisson_weights
-
         table = PoissonTable()
         reps = np.arange(replicates, dtype=np.int64)
         step = max(1, _CHUNK_DRAWS // replicates)
@@ -140,8 +142,6 @@ def _weighted_rows(replicates: int):
 def _slab_totals(replicates: int):
     """Per task: each replicate's total weight per (group, slab)."""
     def run(batches):
-        from statframe.functions.resampling import PoissonTable, poisson_weights
-
         table = PoissonTable()
         reps = np.arange(replicates, dtype=np.int64)
         acc: dict[tuple[int, int], np.ndarray] = {}
@@ -176,8 +176,6 @@ def _slab_totals(replicates: int):
 @F.pandas_udf(T.LongType())
 def _weight_of(key: pd.Series, m: pd.Series, replicate: pd.Series) -> pd.Series:
     """The Poisson(m) weight of one (cell, replicate), as drawn in every pass."""
-    from statframe.functions.resampling import PoissonTable, counter_uniforms
-
     table = PoissonTable()
     k = key.to_numpy()
     r = replicate.to_numpy().astype(np.int64)
@@ -214,8 +212,6 @@ def _quantile_replicates(cells: DataFrame, replicates: int, q: Quantile) -> Data
     """
     from pyspark.sql import Window
 
-    from statframe.functions.columns import value_slab
-
     cells = cells.withColumn("__slab", value_slab("__x", q.per_octave))
     totals = _spread(cells, "__g", "__slab").mapInPandas(
         _slab_totals(replicates), "__g long, __slab long, replicate int, __w double"

@@ -119,3 +119,28 @@ def test_replicates_match_brute_force(spark, stat):
     assert set(got) == set(local)
     for r, v in local.items():
         assert got[r] == pytest.approx(v, rel=1e-12)
+
+
+def test_workers_need_no_installed_package(tmp_path):
+    """Functions run by executors are shipped by value: a driver that only has
+    the package on its own path still runs the Python stages."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession, functions as F
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+from statframe.operators import bootstrap as boot
+df = spark.range(300).select((F.col("id") % 17).cast("double").alias("x"), F.lit(1).alias("t"))
+print(boot.bootstrap_ci(df, "x", ["t"], 50, 0.05, seed=1).count())
+print(boot.bootstrap_ci(df, "x", ["t"], 50, 0.05, seed=1, statistic=boot.Quantile(0.5)).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert out.stdout.split() == ["1", "1"]
