@@ -61,11 +61,17 @@ def quadratic_mean_agg(value: str | Column) -> Column:
     return quadratic_mean(value)
 
 
-def cdf_at(limit: float, inclusive: bool = False) -> MergeableAggregate:
-    """Share of usable values below ``limit`` (at or below with ``inclusive``)."""
+def cdf_at(limit: float | str | Column, inclusive: bool = False) -> MergeableAggregate:
+    """Share of usable values below ``limit`` (at or below with ``inclusive``).
+
+    ``limit`` may be a number or a column, so the limit can vary by row.
+    """
+    lim = limit if isinstance(limit, Column) else (
+        F.col(limit) if isinstance(limit, str) else F.lit(float(limit)))
+
     def partials(x):
         u = _usable(x)
-        hit = (u <= F.lit(limit)) if inclusive else (u < F.lit(limit))
+        hit = (u <= lim) if inclusive else (u < lim)
         return {"hits": F.count_if(hit), "n": F.count(u)}
 
     return MergeableAggregate(
@@ -73,7 +79,9 @@ def cdf_at(limit: float, inclusive: bool = False) -> MergeableAggregate:
     )
 
 
-def share_below_agg(value: str | Column, limit: float, inclusive: bool = False) -> Column:
+def share_below_agg(
+    value: str | Column, limit: float | str | Column, inclusive: bool = False
+) -> Column:
     return cdf_at(limit, inclusive)(value)
 
 

@@ -11,6 +11,8 @@ the count of all earlier slabs. NaN is treated as missing throughout.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -157,6 +159,24 @@ def approx_quantiles(
     )
 
 
+def quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Mapping[str, float] = QUARTILES,
+    by: Sequence[str] = (),
+    relative_error: float = 0.01,
+) -> DataFrame:
+    """Quantiles within a rank error of ``relative_error * n``: the sketch when
+    the error is positive, exact quantiles when it is 0. Returns keys, n and
+    one column per probability."""
+    if relative_error < 0:
+        raise ValueError("relative_error must not be negative")
+    if relative_error == 0:
+        return exact_quantiles(df, value, probs, by)
+    accuracy = int(math.ceil(1.0 / relative_error))
+    return approx_quantiles(df, value, probs, by, accuracy).drop("min", "max")
+
+
 def fences(q_low: Column, q_high: Column, k: float = 1.5) -> tuple[Column, Column]:
     spread = q_high - q_low
     return q_low - F.lit(k) * spread, q_high + F.lit(k) * spread

@@ -337,3 +337,10 @@ def promo_bootstrap_diff_test(
     )
     out = point.join(ci, "__t", "left")
     return out.select("n1", "n2", "diff", "low", "high", (F.col("low") > 0).alias("second_greater"))
+
+
+def sales_ecdf_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical distribution of open-day Sales for each weekday, one point per
+    distinct value, to compare weekday sales profiles."""
+    typed = typed_store_rows(spark, data_dir).where(F.col("Open") == 1)
+    return dist.ecdf(typed.select("DayOfWeek", "Sales"), "Sales", ["DayOfWeek"])

@@ -183,3 +183,10 @@ SELECT n1, n2, mean1, mean2,
        (mean1 - mean2) / nullif(sqrt((n1 * v1 + n2 * v2) / (n1 + n2)), 0) AS d,
        (mean1 - mean2) / nullif(sqrt(((n1 - 1) * v1 + (n2 - 1) * v2) / (n1 + n2 - 2)), 0) AS d_textbook
 FROM g"""
+
+SALES_ECDF_BY_WEEKDAY_SQL = f"""WITH {TYPED_CTE},
+c AS (SELECT DayOfWeek, Sales, count(*) AS n FROM typed
+      WHERE "Open" = 1 AND Sales IS NOT NULL GROUP BY DayOfWeek, Sales)
+SELECT DayOfWeek, Sales, n, sum(n) OVER (PARTITION BY DayOfWeek ORDER BY Sales) AS cum_n,
+       sum(n) OVER (PARTITION BY DayOfWeek ORDER BY Sales) / sum(n) OVER (PARTITION BY DayOfWeek) AS ecdf
+FROM c"""

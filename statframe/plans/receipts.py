@@ -243,3 +243,19 @@ def user_defined_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
         share_below_agg("values", 30.0).alias("share_below_30"),
         discount_share("values", "gross_values").alias("discount_share"),
     )
+
+
+def receipt_bootstrap_quantile_ci_by_store(
+    spark: SparkSession, data_dir: str, p: float = 0.9, replicates: int = 1000,
+    tail: float = 0.025, seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Bootstrap interval of a receipt value quantile (the 90th percentile by
+    default) for every store: how far a store's high-end receipts could move
+    under resampling."""
+    from statframe.operators.bootstrap import Quantile, bootstrap_ci
+
+    v = receipt_values(spark, data_dir).where(usable("value"))
+    ci = bootstrap_ci(v, "value", BY_STORE, replicates, tail, seed, Quantile(p))
+    point = dist.exact_quantiles(v, "value", {"quantile": p}, BY_STORE)
+    out = join_on_keys(point, ci, BY_STORE, "left")
+    return out.select("store", "n", F.lit(float(p)).alias("p"), "quantile", "low", "high")

@@ -17,3 +17,11 @@ def read_table(
     """Scan a table, optionally only some of its columns (pruned at the scan)."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_catalog_table(
+    spark: SparkSession, name: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Scan chosen columns of a table registered in the session catalog."""
+    df = spark.table(name)
+    return df.select(*columns) if columns else df

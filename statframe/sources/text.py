@@ -40,6 +40,26 @@ def read_delimited(
     return drop_header_rows(df, list(columns))
 
 
+def read_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType | str | None = None,
+    infer_schema: bool = False,
+) -> DataFrame:
+    """Read comma-separated files with a header into named columns.
+
+    Give ``schema`` (names by position, so header names with spaces can be
+    renamed) or let Spark infer types with ``infer_schema`` (an extra pass
+    over the data; avoid it on large inputs).
+    """
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", True)
+    else:
+        reader = reader.option("inferSchema", infer_schema)
+    return reader.csv(paths if isinstance(paths, str) else list(paths))
+
+
 # Columns of one per-ticker price file; "Adj Close" is read into AdjClose.
 PRICE_FILE_SCHEMA = T.StructType(
     [

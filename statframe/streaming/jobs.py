@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from statframe.functions.columns import usable
 from statframe.session import work_dir
 from statframe.sources.ledger import type_store_rows
-from statframe.sources.tables import table_path
 
 
 def _location(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
@@ -43,17 +42,10 @@ def _location(spark: SparkSession, job: str, source_dir: str, out_dir: str | Non
 def read_stream(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``source_dir``."""
-    import glob as _glob
-    import os
-
-    local = source_dir.startswith("/") or source_dir.startswith("file:")
-    sample = table_path(source_dir, table)
-    if local and not os.path.exists(sample.replace("file:", "")):
-        parts = sorted(_glob.glob(f"{source_dir.replace('file:', '').rstrip('/')}/{table}*.parquet"))
-        sample = parts[0] if parts else sample
-    schema = spark.read.parquet(sample).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of ``table`` (``<table>*.parquet``) in ``source_dir``."""
+    glob = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

@@ -144,3 +144,20 @@ print(boot.bootstrap_ci(df, "x", ["t"], 50, 0.05, seed=1, statistic=boot.Quantil
                          capture_output=True, text=True, timeout=600)
     assert out.returncode == 0, out.stderr[-2000:]
     assert out.stdout.split() == ["1", "1"]
+
+
+def test_grouped_quantile_replicates_match_brute_force(spark):
+    rnd = random.Random(8)
+    rows = [(i % 3 if i % 7 else None, round(rnd.lognormvariate(2, 1), 1)) for i in range(900)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {}
+    for r in boot.bootstrap_replicates(df, "x", ["g"], 60, seed=4, statistic=boot.Quantile(0.9)).collect():
+        got[(r["g"], r["replicate"])] = r["stat"]
+    cells, groups = boot._value_cells(df, "x", ["g"], seed=4)
+    by_hash = {r["__g"]: r["g"] for r in groups.collect()}
+    per_group = {}
+    for c in cells.collect():
+        per_group.setdefault(by_hash[c["__g"]], []).append(c)
+    for g, cs in per_group.items():
+        for r, v in _local_replicates(cs, 60, 0.9).items():
+            assert got[(g, r)] == v

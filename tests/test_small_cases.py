@@ -290,3 +290,22 @@ def test_chi2_tail_expression_matches_python(spark):
     for r in got:
         want = chi2_upper_tail(r["x"], r["k"])
         assert r["p"] == pytest.approx(want, rel=1e-9, abs=1e-13), (r["x"], r["k"])
+
+
+def test_quantiles_by_relative_error(spark):
+    df = one_col(spark, [float(i) for i in range(1, 1001)])
+    exact = dist.quantiles(df, "x", {"m": 0.5}, relative_error=0).collect()[0]
+    assert exact["m"] == 500.0
+    approx = dist.quantiles(df, "x", {"m": 0.5}, relative_error=0.01).collect()[0]
+    assert abs(approx["m"] - 500.0) <= 10
+
+
+def test_cdf_at_with_a_limit_per_row(spark):
+    from statframe.operators.custom import cdf_at, discount_share, quadratic_mean
+
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, 2.0), (5.0, 10.0), (None, 1.0)], "x double, lim double")
+    r = df.agg(cdf_at("lim")("x").alias("s"), quadratic_mean("x").alias("q")).collect()[0]
+    assert r["s"] == pytest.approx(2 / 3)
+    assert r["q"] == pytest.approx(math.sqrt(35 / 3))
+    d = spark.createDataFrame([(8.0, 10.0), (5.0, 5.0)], "paid double, gross double")
+    assert d.agg(discount_share("paid", "gross").alias("d")).collect()[0]["d"] == pytest.approx(2 / 15)

@@ -54,3 +54,14 @@ def test_read_price_files_names_ticker_and_adjusted_close(spark, tmp_path):
         ("AAA", dt.date(2023, 1, 2), 1.0, 1.0, 1.0, 1.0, None, None),
         ("BBB", dt.date(2023, 1, 3), 10.0, 11.0, 9.0, 10.5, 0, 10.25),
     ])
+
+
+def test_read_csv_with_schema_and_catalog_table(spark, tmp_path):
+    from statframe.sources import read_catalog_table, read_csv
+
+    (tmp_path / "p.csv").write_text("Date,Adj Close\n2023-01-03,1.5\n2023-01-04,\n")
+    df = read_csv(spark, str(tmp_path / "p.csv"), "Date date, AdjClose double")
+    assert_same_rows(df.collect(), [(dt.date(2023, 1, 3), 1.5), (dt.date(2023, 1, 4), None)])
+    df.createOrReplaceTempView("prices_for_test")
+    t = read_catalog_table(spark, "prices_for_test", ["AdjClose"])
+    assert t.columns == ["AdjClose"] and t.count() == 2
