@@ -32,7 +32,8 @@ from pyspark.sql import types as T
 from statframe.functions.columns import join_on_keys, usable, value_slab
 from statframe.functions.resampling import (
     PoissonTable,
-    counter_uniforms,
+    counter_uniforms_at,
+    group_row_sums,
     hash_uniform,
     poisson1_count,
     poisson_weights,
@@ -101,14 +102,14 @@ def _mean_partials(replicates: int):
                 g = part["__g"].to_numpy()
                 x = part["__x"].to_numpy()
                 w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
-                for gk in np.unique(g):
-                    rows = g == gk
+                labels, sw = group_row_sums(g, w)
+                _, swx = group_row_sums(g, w * x[:, None])
+                for j, gk in enumerate(labels):
                     a = acc.get(int(gk))
                     if a is None:
                         a = acc[int(gk)] = [np.zeros(replicates), np.zeros(replicates)]
-                    wg = w[rows]
-                    a[0] += wg.sum(axis=0)
-                    a[1] += x[rows] @ wg
+                    a[0] += sw[j]
+                    a[1] += swx[j]
         for gk, (sw, swx) in acc.items():
             yield pd.DataFrame(
                 {"__g": np.full(replicates, gk, dtype=np.int64), "replicate": reps.astype(np.int32),
@@ -152,16 +153,15 @@ def _slab_totals(replicates: int):
                 w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
                 g = part["__g"].to_numpy()
                 sl = part["__slab"].to_numpy()
-                pairs = np.stack([g, sl], axis=1)
-                uniq, inv = np.unique(pairs, axis=0, return_inverse=True)
-                sums = np.zeros((len(uniq), replicates))
-                np.add.at(sums, inv.ravel(), w)
-                for j, (gk, sk) in enumerate(uniq):
-                    key = (int(gk), int(sk))
+                pair = np.stack([g, sl], axis=1)
+                uniq, inv = np.unique(pair, axis=0, return_inverse=True)
+                labels, sums = group_row_sums(inv.ravel(), w)
+                for j, lab in enumerate(labels):
+                    key = (int(uniq[lab, 0]), int(uniq[lab, 1]))
                     if key in acc:
                         acc[key] += sums[j]
                     else:
-                        acc[key] = sums[j]
+                        acc[key] = sums[j].astype(np.float64)
         for (gk, sk), tot in acc.items():
             yield pd.DataFrame({
                 "__g": np.full(replicates, gk, dtype=np.int64),
@@ -177,14 +177,9 @@ def _slab_totals(replicates: int):
 def _weight_of(key: pd.Series, m: pd.Series, replicate: pd.Series) -> pd.Series:
     """The Poisson(m) weight of one (cell, replicate), as drawn in every pass."""
     table = PoissonTable()
-    k = key.to_numpy()
-    r = replicate.to_numpy().astype(np.int64)
-    u = np.empty(len(k))
-    for rv in np.unique(r):
-        rows = r == rv
-        u[rows] = counter_uniforms(k[rows], np.array([rv]))[:, 0]
+    u = counter_uniforms_at(key.to_numpy(), replicate.to_numpy().astype(np.int64))
     mm = m.to_numpy().astype(np.int64)
-    out = np.empty(len(k), dtype=np.int64)
+    out = np.empty(len(u), dtype=np.int64)
     for mv in np.unique(mm):
         rows = mm == mv
         out[rows] = table.draw(int(mv), u[rows])
@@ -255,6 +250,40 @@ def weighted_quantile(p: float) -> Quantile:
     return Quantile(p)
 
 
+def _replicate_stats(cells: DataFrame, replicates: int, statistic) -> DataFrame:
+    """(__g, replicate, stat) from value cells."""
+    if isinstance(statistic, str) and statistic == "mean":
+        schema = "__g long, replicate int, __sw double, __swx double"
+        parts = _spread(cells, "__key").mapInPandas(_mean_partials(replicates), schema)
+        return (
+            parts.groupBy("__g", "replicate")
+            .agg(F.sum("__sw").alias("__sw"), F.sum("__swx").alias("__swx"))
+            .where(F.col("__sw") > 0)
+            .select("__g", "replicate", (F.col("__swx") / F.col("__sw")).alias("stat"))
+        )
+    if isinstance(statistic, Quantile):
+        return _quantile_replicates(cells, replicates, statistic)
+    if callable(statistic):
+        schema = "__g long, replicate int, value double, weight long"
+        rows = _spread(cells, "__key").mapInPandas(_weighted_rows(replicates), schema)
+        return statistic(rows, ["__g", "replicate"])
+    raise ValueError("statistic must be 'mean', a Quantile or a function of weighted rows")
+
+
+def _estimate(cells: DataFrame, statistic) -> DataFrame | None:
+    """(__g, n, estimate) on the original sample, from the same value cells."""
+    if isinstance(statistic, str) and statistic == "mean":
+        return cells.groupBy("__g").agg(
+            F.sum("__m").alias("n"),
+            (F.sum(F.col("__m") * F.col("__x")) / F.sum("__m")).alias("estimate"),
+        )
+    if isinstance(statistic, Quantile):
+        from statframe.operators.distribution import exact_quantiles
+
+        return exact_quantiles(cells, "__x", {"estimate": statistic.p}, ["__g"], weight="__m")
+    return None
+
+
 def bootstrap_replicates(
     df: DataFrame,
     value: str,
@@ -272,26 +301,33 @@ def bootstrap_replicates(
     """
     by = list(by)
     cells, groups = _value_cells(df, value, by, seed)
-    if isinstance(statistic, str) and statistic == "mean":
-        schema = "__g long, replicate int, __sw double, __swx double"
-        parts = _spread(cells, "__key").mapInPandas(_mean_partials(replicates), schema)
-        stats = (
-            parts.groupBy("__g", "replicate")
-            .agg(F.sum("__sw").alias("__sw"), F.sum("__swx").alias("__swx"))
-            .where(F.col("__sw") > 0)
-            .select("__g", "replicate", (F.col("__swx") / F.col("__sw")).alias("stat"))
-        )
-    elif isinstance(statistic, Quantile):
-        stats = _quantile_replicates(cells, replicates, statistic)
-    elif callable(statistic):
-        schema = "__g long, replicate int, value double, weight long"
-        rows = _spread(cells, "__key").mapInPandas(_weighted_rows(replicates), schema)
-        stats = statistic(rows, ["__g", "replicate"])
-    else:
-        raise ValueError("statistic must be 'mean', a Quantile or a function of weighted rows")
+    stats = _replicate_stats(cells, replicates, statistic)
     return join_on_keys(stats, groups, ["__g"]).select(*by, "replicate", "stat")
 
 
+def bootstrap_estimate_ci(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    replicates: int = 1000,
+    tail: float = 0.025,
+    seed: int = 0,
+    statistic: str | Quantile = "mean",
+) -> DataFrame:
+    """Per group: n, the statistic on the sample (``estimate``) and its bootstrap
+    interval (low, high). The estimate, the group keys and the replicates all
+    come from one table of value cells, so the input is read once."""
+    by = list(by)
+    cells, groups = _value_cells(df, value, by, seed)
+    interval = percentile_interval(_replicate_stats(cells, replicates, statistic), ["__g"], tail)
+    point = _estimate(cells, statistic)
+    if point is None:
+        raise ValueError("estimate needs 'mean' or a Quantile")
+    out = join_on_keys(point, interval, ["__g"], "left")
+    out = join_on_keys(out, groups, ["__g"])
+    return out.select(*by, F.col("n").cast("long").alias("n"), "estimate", "low", "high")
+
+
 def percentile_interval(
     reps: DataFrame, by: Sequence[str] = (), tail: float = 0.025, stat: str = "stat"
 ) -> DataFrame:
@@ -325,6 +361,21 @@ def bootstrap_ci(
     return percentile_interval(reps, by, tail).select(*by, "low", "high")
 
 
+def _diff_parts(df, value, sample, first, second, by, replicates, seed):
+    keys = [*by, sample]
+    sub = df.where(F.col(sample).isin(first, second))
+    cells, groups = _value_cells(sub, value, keys, seed)
+    reps = join_on_keys(_replicate_stats(cells, replicates, "mean"), groups, ["__g"])
+    wide = reps.groupBy(*by, "replicate").agg(
+        F.max(F.when(F.col(sample) == F.lit(first), F.col("stat"))).alias("__m1"),
+        F.max(F.when(F.col(sample) == F.lit(second), F.col("stat"))).alias("__m2"),
+    )
+    diffs = wide.where(F.col("__m1").isNotNull() & F.col("__m2").isNotNull()).select(
+        *by, "replicate", (F.col("__m2") - F.col("__m1")).alias("stat")
+    )
+    return cells, groups, diffs
+
+
 def bootstrap_diff_ci(
     df: DataFrame,
     value: str,
@@ -339,17 +390,41 @@ def bootstrap_diff_ci(
     """Interval for mean(second sample) - mean(first sample), each sample
     resampled on its own (unpaired). ``sample`` names the column telling the
     two samples apart. Returns (by..., low, high)."""
-    keys = [*by, sample]
-    sub = df.where(F.col(sample).isin(first, second))
-    reps = bootstrap_replicates(sub, value, keys, replicates, seed)
-    wide = reps.groupBy(*by, "replicate").agg(
-        F.max(F.when(F.col(sample) == F.lit(first), F.col("stat"))).alias("__m1"),
-        F.max(F.when(F.col(sample) == F.lit(second), F.col("stat"))).alias("__m2"),
+    _, _, diffs = _diff_parts(df, value, sample, first, second, list(by), replicates, seed)
+    return percentile_interval(diffs, by, tail).select(*by, "low", "high")
+
+
+def bootstrap_diff_estimate_ci(
+    df: DataFrame,
+    value: str,
+    sample: str,
+    first,
+    second,
+    by: Sequence[str] = (),
+    replicates: int = 1000,
+    tail: float = 0.025,
+    seed: int = 0,
+) -> DataFrame:
+    """Per group: n1, n2, diff = mean(second) - mean(first) on the samples, and
+    the bootstrap interval (low, high), all from one table of value cells."""
+    by = list(by)
+    cells, groups, diffs = _diff_parts(df, value, sample, first, second, by, replicates, seed)
+    point = join_on_keys(
+        cells.groupBy("__g").agg(F.sum("__m").alias("__n"),
+                                 F.sum(F.col("__m") * F.col("__x")).alias("__s")),
+        groups, ["__g"],
     )
-    diffs = wide.where(F.col("__m1").isNotNull() & F.col("__m2").isNotNull()).select(
-        *by, "replicate", (F.col("__m2") - F.col("__m1")).alias("stat")
+    m1 = F.col(sample) == F.lit(first)
+    m2 = F.col(sample) == F.lit(second)
+    point = point.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(m1, F.col("__n"))), F.lit(0)).cast("long").alias("n1"),
+        F.coalesce(F.sum(F.when(m2, F.col("__n"))), F.lit(0)).cast("long").alias("n2"),
+        (F.sum(F.when(m2, F.col("__s"))) / F.sum(F.when(m2, F.col("__n")))
+         - F.sum(F.when(m1, F.col("__s"))) / F.sum(F.when(m1, F.col("__n")))).alias("diff"),
     )
-    return percentile_interval(diffs, by, tail).select(*by, "low", "high")
+    interval = percentile_interval(diffs, by, tail)
+    out = join_on_keys(point, interval, by, "left")
+    return out.select(*by, "n1", "n2", "diff", "low", "high")
 
 
 def two_sided_test(low: Column, high: Column, h0: float) -> Column:

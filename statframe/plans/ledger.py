@@ -324,19 +324,11 @@ def promo_bootstrap_diff_test(
     """Bootstrap interval of mean Sales on promotion days minus other open days,
     each group resampled on its own; ``second_greater`` when the interval lies
     above 0 (promotions raise sales)."""
-    from statframe.operators.bootstrap import bootstrap_diff_ci
-
-    rows = _open_days(spark, data_dir).where(F.col("Promo").isin(0, 1))
-    rows = rows.select("Promo", "Sales").withColumn("__t", F.lit(1))
-    ci = bootstrap_diff_ci(rows, "Sales", "Promo", 0, 1, ["__t"], replicates, tail, seed)
-    m1 = F.when(F.col("Promo") == 0, F.col("Sales"))
-    m2 = F.when(F.col("Promo") == 1, F.col("Sales"))
-    point = rows.groupBy("__t").agg(
-        F.count(m1).alias("n1"), F.count(m2).alias("n2"),
-        (F.avg(m2) - F.avg(m1)).alias("diff"),
-    )
-    out = point.join(ci, "__t", "left")
-    return out.select("n1", "n2", "diff", "low", "high", (F.col("low") > 0).alias("second_greater"))
+    from statframe.operators.bootstrap import bootstrap_diff_estimate_ci
+
+    rows = _open_days(spark, data_dir).select(F.lit(1).alias("__t"), "Promo", "Sales")
+    ci = bootstrap_diff_estimate_ci(rows, "Sales", "Promo", 0, 1, ["__t"], replicates, tail, seed)
+    return ci.select("n1", "n2", "diff", "low", "high", (F.col("low") > 0).alias("second_greater"))
 
 
 def sales_ecdf_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,17 +156,15 @@ def receipt_bootstrap_ci_by_store(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Bootstrap interval of the mean receipt value for every store."""
-    from statframe.operators.bootstrap import bootstrap_ci
+    from statframe.operators.bootstrap import bootstrap_estimate_ci
 
-    v = receipt_values(spark, data_dir).where(usable("value"))
-    ci = bootstrap_ci(v, "value", BY_STORE, replicates, tail, seed)
-    point = v.groupBy("store").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
-    out = join_on_keys(point, ci, BY_STORE, "left")
-    return out.select("store", "n", "mean", "low", "high")
+    v = receipt_values(spark, data_dir)
+    ci = bootstrap_estimate_ci(v, "value", BY_STORE, replicates, tail, seed)
+    return ci.select("store", "n", F.col("estimate").alias("mean"), "low", "high")
 
 
-def _global(values: DataFrame) -> DataFrame:
-    return values.where(usable("value")).withColumn("__t", F.lit(1))
+def _one_group(values: DataFrame) -> DataFrame:
+    return values.withColumn("__t", F.lit(1))
 
 
 def receipt_bootstrap_median_ci(
@@ -175,13 +173,11 @@ def receipt_bootstrap_median_ci(
 ) -> DataFrame:
     """Bootstrap interval of the median receipt value (a user statistic plugged
     into the bootstrap in place of the mean)."""
-    from statframe.operators.bootstrap import bootstrap_ci, weighted_quantile
+    from statframe.operators.bootstrap import bootstrap_estimate_ci, weighted_quantile
 
-    v = _global(receipt_values(spark, data_dir))
-    ci = bootstrap_ci(v, "value", ["__t"], replicates, tail, seed, weighted_quantile(0.5))
-    med = dist.exact_quantiles(v, "value", {"median": 0.5}, ["__t"])
-    out = med.join(ci, "__t", "left")
-    return out.select("n", "median", "low", "high")
+    v = _one_group(receipt_values(spark, data_dir))
+    ci = bootstrap_estimate_ci(v, "value", ["__t"], replicates, tail, seed, weighted_quantile(0.5))
+    return ci.select("n", F.col("estimate").alias("median"), "low", "high")
 
 
 def receipt_bootstrap_mean_test(
@@ -190,14 +186,12 @@ def receipt_bootstrap_mean_test(
 ) -> DataFrame:
     """Bootstrap interval of the mean receipt value and a two-sided test of
     mean = ``h0_mean``: rejected unless low < h0_mean < high."""
-    from statframe.operators.bootstrap import bootstrap_ci, two_sided_test
-
-    v = _global(receipt_values(spark, data_dir))
-    ci = bootstrap_ci(v, "value", ["__t"], replicates, tail, seed)
-    point = v.groupBy("__t").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
-    out = point.join(ci, "__t", "left")
-    return out.select(
-        "n", "mean", "low", "high", F.lit(float(h0_mean)).alias("h0_mean"),
+    from statframe.operators.bootstrap import bootstrap_estimate_ci, two_sided_test
+
+    v = _one_group(receipt_values(spark, data_dir))
+    ci = bootstrap_estimate_ci(v, "value", ["__t"], replicates, tail, seed)
+    return ci.select(
+        "n", F.col("estimate").alias("mean"), "low", "high", F.lit(float(h0_mean)).alias("h0_mean"),
         two_sided_test(F.col("low"), F.col("high"), h0_mean).alias("rejected"),
     )
 
@@ -208,23 +202,18 @@ def receipt_bootstrap_diff_test(
 ) -> DataFrame:
     """Bootstrap interval of mean gross minus mean paid value, each column
     resampled on its own; ``second_greater`` when the interval lies above 0."""
-    from statframe.operators.bootstrap import bootstrap_diff_ci
+    from statframe.operators.bootstrap import bootstrap_diff_estimate_ci
 
     r = unique_receipts(spark, data_dir, ["values", "gross_values"])
     long = r.select(
+        F.lit(1).alias("__t"),
         F.explode(F.array(
             F.struct(F.lit(1).alias("column"), F.col("values").alias("value")),
             F.struct(F.lit(2).alias("column"), F.col("gross_values").alias("value")),
-        )).alias("__c")
-    ).select("__c.column", "__c.value").where(usable("value")).withColumn("__t", F.lit(1))
-    ci = bootstrap_diff_ci(long, "value", "column", 1, 2, ["__t"], replicates, tail, seed)
-    x1 = F.when(usable("values"), F.col("values"))
-    x2 = F.when(usable("gross_values"), F.col("gross_values"))
-    point = r.withColumn("__t", F.lit(1)).groupBy("__t").agg(
-        F.count(x1).alias("n1"), F.count(x2).alias("n2"), (F.avg(x2) - F.avg(x1)).alias("diff")
-    )
-    out = point.join(ci, "__t", "left")
-    return out.select("n1", "n2", "diff", "low", "high", (F.col("low") > 0).alias("second_greater"))
+        )).alias("__c"),
+    ).select("__t", "__c.column", "__c.value")
+    ci = bootstrap_diff_estimate_ci(long, "value", "column", 1, 2, ["__t"], replicates, tail, seed)
+    return ci.select("n1", "n2", "diff", "low", "high", (F.col("low") > 0).alias("second_greater"))
 
 
 def user_defined_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,10 +241,9 @@ def receipt_bootstrap_quantile_ci_by_store(
     """Bootstrap interval of a receipt value quantile (the 90th percentile by
     default) for every store: how far a store's high-end receipts could move
     under resampling."""
-    from statframe.operators.bootstrap import Quantile, bootstrap_ci
+    from statframe.operators.bootstrap import Quantile, bootstrap_estimate_ci
 
-    v = receipt_values(spark, data_dir).where(usable("value"))
-    ci = bootstrap_ci(v, "value", BY_STORE, replicates, tail, seed, Quantile(p))
-    point = dist.exact_quantiles(v, "value", {"quantile": p}, BY_STORE)
-    out = join_on_keys(point, ci, BY_STORE, "left")
-    return out.select("store", "n", F.lit(float(p)).alias("p"), "quantile", "low", "high")
+    v = receipt_values(spark, data_dir)
+    ci = bootstrap_estimate_ci(v, "value", BY_STORE, replicates, tail, seed, Quantile(p))
+    return ci.select("store", "n", F.lit(float(p)).alias("p"), F.col("estimate").alias("quantile"),
+                     "low", "high")
