@@ -129,15 +129,29 @@ class PoissonTable:
         return lo + np.minimum(idx, len(cdf) - 1)
 
 
-def poisson_weights(keys, counts, replicates, table: PoissonTable | None = None):
-    """Poisson(count) weights per (row, replicate); rows keyed by ``keys``."""
+def _segments(values):
+    """(value, positions) for each distinct value, by one stable sort."""
+    import numpy as np
+
+    order = np.argsort(values, kind="stable")
+    sv = values[order]
+    starts = np.flatnonzero(np.r_[True, sv[1:] != sv[:-1]])
+    ends = np.r_[starts[1:], len(sv)]
+    return [(sv[a], order[a:b]) for a, b in zip(starts, ends)]
+
+
+def poisson_draws(counts, uniforms, table: PoissonTable | None = None):
+    """Poisson(count) draws for uniforms, row by row (``uniforms`` may be 2-D)."""
     import numpy as np
 
     table = table or PoissonTable()
-    u = counter_uniforms(keys, replicates)
     counts = np.asarray(counts).astype(np.int64)
-    out = np.empty(u.shape, dtype=np.int64)
-    for m in np.unique(counts):
-        rows = counts == m
-        out[rows] = table.draw(int(m), u[rows])
+    out = np.empty(uniforms.shape, dtype=np.int64)
+    for m, rows in _segments(counts):
+        out[rows] = table.draw(int(m), uniforms[rows])
     return out
+
+
+def poisson_weights(keys, counts, replicates, table: PoissonTable | None = None):
+    """Poisson(count) weights per (row, replicate); rows keyed by ``keys``."""
+    return poisson_draws(counts, counter_uniforms(keys, replicates), table)

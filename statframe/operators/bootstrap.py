@@ -36,6 +36,7 @@ from statframe.functions.resampling import (
     group_row_sums,
     hash_uniform,
     poisson1_count,
+    poisson_draws,
     poisson_weights,
 )
 
@@ -176,14 +177,8 @@ def _slab_totals(replicates: int):
 @F.pandas_udf(T.LongType())
 def _weight_of(key: pd.Series, m: pd.Series, replicate: pd.Series) -> pd.Series:
     """The Poisson(m) weight of one (cell, replicate), as drawn in every pass."""
-    table = PoissonTable()
     u = counter_uniforms_at(key.to_numpy(), replicate.to_numpy().astype(np.int64))
-    mm = m.to_numpy().astype(np.int64)
-    out = np.empty(len(u), dtype=np.int64)
-    for mv in np.unique(mm):
-        rows = mm == mv
-        out[rows] = table.draw(int(mv), u[rows])
-    return pd.Series(out)
+    return pd.Series(poisson_draws(m.to_numpy(), u))
 
 
 class Quantile:
