@@ -27,12 +27,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from statframe.functions.columns import join_on_keys, usable, value_slab
 from statframe.functions.resampling import (
     PoissonTable,
-    counter_uniforms_at,
+    counter_uniforms,
     group_row_sums,
     hash_uniform,
     poisson1_count,
@@ -174,13 +173,6 @@ def _slab_totals(replicates: int):
     return run
 
 
-@F.pandas_udf(T.LongType())
-def _weight_of(key: pd.Series, m: pd.Series, replicate: pd.Series) -> pd.Series:
-    """The Poisson(m) weight of one (cell, replicate), as drawn in every pass."""
-    u = counter_uniforms_at(key.to_numpy(), replicate.to_numpy().astype(np.int64))
-    return pd.Series(poisson_draws(m.to_numpy(), u))
-
-
 class Quantile:
     """Bootstrap statistic: the smallest value with at least ``p`` of the
     resample at or below it (for p = 0.5, the lower median)."""
@@ -221,18 +213,44 @@ def _quantile_replicates(cells: DataFrame, replicates: int, q: Quantile) -> Data
                             "__total")).alias("__t"))
         .select("__g", "replicate", "__t.__slab", "__t.__before", "__t.__total")
     )
-    inside = target.join(cells, ["__g", "__slab"]).withColumn(
-        "__wt", _weight_of("__key", "__m", "replicate")
-    ).where(F.col("__wt") > 0)
-    run = Window.partitionBy("__g", "replicate").orderBy("__x").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    inside = inside.withColumn("__cum", F.col("__before") + F.sum("__wt").over(run))
-    return inside.groupBy("__g", "replicate").agg(
-        F.min(F.when(F.col("__cum") >= F.lit(q.p) * F.col("__total"), F.col("__x"))).alias("stat")
+    slabs_needed = target.select("__g", "__slab").distinct()
+    inside = cells.join(slabs_needed, ["__g", "__slab"], "left_semi")
+    return (
+        inside.groupBy("__g", "__slab")
+        .cogroup(target.groupBy("__g", "__slab"))
+        .applyInPandas(_slab_quantiles(q.p), "__g long, replicate int, stat double")
     )
 
 
+def _slab_quantiles(p: float):
+    """Within one slab: each targeting replicate's quantile, by cumulative
+    weights over the slab's values in order."""
+    def run(cells: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
+        if cells.empty or targets.empty:
+            return pd.DataFrame({"__g": [], "replicate": [], "stat": []})
+        cells = cells.sort_values("__x", kind="stable")
+        x = cells["__x"].to_numpy()
+        keys = cells["__key"].to_numpy()
+        m = cells["__m"].to_numpy()
+        reps = targets["replicate"].to_numpy().astype(np.int64)
+        need = p * targets["__total"].to_numpy() - targets["__before"].to_numpy()
+        out = np.empty(len(reps))
+        step = max(1, _CHUNK_DRAWS // max(1, len(x)))
+        for lo in range(0, len(reps), step):
+            r = reps[lo:lo + step]
+            w = poisson_draws(m, counter_uniforms(keys, r))
+            cum = np.cumsum(w, axis=0)
+            hit = cum >= need[lo:lo + step][None, :]
+            out[lo:lo + step] = x[np.argmax(hit, axis=0)]
+        return pd.DataFrame({
+            "__g": np.full(len(reps), int(targets["__g"].iloc[0]), dtype=np.int64),
+            "replicate": reps.astype(np.int32),
+            "stat": out,
+        })
+
+    return run
+
+
 def weighted_mean(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Mean of a resample given as (keys, value, weight) rows."""
     return rows.groupBy(*keys).agg(
