@@ -9,6 +9,7 @@ limit before the shuffle and a final one after it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,28 +109,25 @@ def frequent_items_exact(
 ) -> DataFrame:
     """Values held by more than ``support`` of all rows, per column, with counts.
 
-    Returns long rows (column, value_<column>..., n, share); the value of
-    other columns is null. Counting is an ordinary partially aggregated
-    group-by per column; N is a scalar subquery.
+    Returns long rows (column, <one value column per input column>, n, share);
+    value columns of other inputs are null. Every column's values are stacked
+    into (column, value) pairs and counted in one partially aggregated
+    group-by, so the input is read once; N is a scalar subquery.
     """
-    total = df.agg(F.count(F.lit(1)).alias("__N"))
-    parts = []
-    for c in columns:
-        counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
-        counts = join_on_keys(counts, total, [])
-        counts = counts.where(F.col("n") > F.lit(support) * F.col("__N"))
-        parts.append(
-            counts.select(
-                F.lit(c).alias("column"),
-                *[
-                    (F.col(c) if o == c else F.lit(None).cast(df.schema[o].dataType)).alias(o)
-                    for o in columns
-                ],
-                "n",
-                (F.col("n") / F.col("__N")).alias("share"),
-            )
+    columns = list(columns)
+    types = {c: df.schema[c].dataType for c in columns}
+    pairs = F.explode(F.array(*[
+        F.struct(
+            F.lit(c).alias("column"),
+            *[(F.col(o) if o == c else F.lit(None).cast(types[o])).alias(o) for o in columns],
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for c in columns
+    ])).alias("__p")
+    present = reduce(lambda a, b: a | b, [F.col(o).isNotNull() for o in columns])
+    stacked = df.select(pairs).select("__p.*").where(present)
+    counts = stacked.groupBy("column", *columns).agg(F.count(F.lit(1)).alias("n"))
+    total = df.agg(F.count(F.lit(1)).alias("__N"))
+    counts = join_on_keys(counts, total, [])
+    return counts.where(F.col("n") > F.lit(support) * F.col("__N")).select(
+        "column", *columns, "n", (F.col("n") / F.col("__N")).alias("share")
+    )

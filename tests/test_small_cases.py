@@ -137,6 +137,11 @@ def test_frequent_items(spark):
     df = spark.createDataFrame([(1,)] * 5 + [(2,)] * 3 + [(3,)] * 2, "x int")
     exact = freq.frequent_items_exact(df, ["x"], 0.4).collect()
     assert [(r["x"], r["n"]) for r in exact] == [(1, 5)]
+    two = spark.createDataFrame(
+        [(1.0, "a"), (2.0, "a"), (3.0, "a"), (1.0, None), (4.0, "b")], "x double, s string"
+    )
+    got = {(r["column"], r["x"], r["s"], r["n"]) for r in freq.frequent_items_exact(two, ["x", "s"], 0.3).collect()}
+    assert got == {("x", 1.0, None, 2), ("s", None, "a", 3)}
     sketch = freq.frequent_items_sketch(df, ["x"], 0.4).collect()[0]["x_freqItems"]
     assert 1 in sketch and None not in sketch
 
