@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -9,11 +11,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming progress, streaming output tables and lineage cuts live here,
-    so that a job restarted on other executors finds them again.
+    so that a job restarted on other executors finds them again. A session
+    in local mode without the setting gets a fresh local folder (recorded in
+    the setting, so the whole session uses the same one); on a cluster the
+    setting is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = tempfile.mkdtemp(prefix="statframe-")
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")

@@ -74,3 +74,11 @@ def test_receipt_streams_count_resent_receipts_once(spark, tmp_path):
     assert_same_rows(summ, [(7, 2, 40.0, 20.0, 10.0, 30.0), (None, 0, 0.0, None, None, None)])
     q = streams.receipt_quartiles_stream(spark, str(src), out_dir=str(tmp_path / "q")).collect()
     assert_same_rows(q, [(7, 2, 10.0, 10.0, 30.0)])
+
+
+def test_work_dir_comes_from_the_session(spark):
+    from statframe.session import work_dir
+
+    d = work_dir(spark)
+    assert d and d == work_dir(spark)
+    assert d.rstrip("/") == spark.conf.get("spark.checkpoint.dir").rstrip("/")
