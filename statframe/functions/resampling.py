@@ -74,19 +74,6 @@ def counter_uniforms(keys, replicates):
     return (h >> np.uint64(11)).astype(np.float64) * (1.0 / 2.0**53)
 
 
-def counter_uniforms_at(keys, replicates):
-    """Uniforms for element-wise (key, replicate) pairs; equal to
-    ``counter_uniforms(keys, all)[i, replicates[i]]``."""
-    import numpy as np
-
-    k = np.asarray(keys).astype(np.int64).view(np.uint64)
-    r = np.asarray(replicates).astype(np.uint64)
-    with np.errstate(over="ignore"):
-        rmix = _mix64(r * np.uint64(_GOLDEN) + np.uint64(_GOLDEN))
-        h = _mix64(k ^ rmix)
-    return (h >> np.uint64(11)).astype(np.float64) * (1.0 / 2.0**53)
-
-
 def group_row_sums(labels, matrix):
     """Sum the rows of ``matrix`` per label: (unique labels, sums)."""
     import numpy as np

@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.columns import col_of, usable
+from statframe.functions.columns import col_of, join_on_keys, usable
 
 
 class MergeableAggregate:
@@ -101,11 +101,26 @@ def discount_share(paid: str | Column, gross: str | Column) -> Column:
     return discount_share_agg(paid, gross)
 
 
-def aggregate_by(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFrame:
-    """Grouped aggregation mixing built-in and user aggregates."""
-    return df.groupBy(*by).agg(*aggs)
+def aggregate_by(
+    df: DataFrame, by: Sequence[str], *aggs: Column, pandas_aggs: Sequence[Column] = ()
+) -> DataFrame:
+    """Grouped aggregation mixing built-in and user aggregates.
+
+    Spark cannot evaluate grouped pandas aggregates in the same ``agg`` as
+    other aggregates, so ``pandas_aggs`` run in their own aggregation and
+    are joined on the group keys.
+    """
+    by = list(by)
+    out = df.groupBy(*by).agg(*aggs) if aggs else None
+    if pandas_aggs:
+        extra = df.groupBy(*by).agg(*pandas_aggs)
+        out = extra if out is None else join_on_keys(out, extra, by)
+    if out is None:
+        raise ValueError("give at least one aggregate")
+    return out
 
 
 def pandas_aggregate(fn: Callable, return_type: str) -> Callable[..., Column]:
-    """Wrap ``fn(pandas.Series, ...) -> scalar`` as a grouped-aggregate UDF."""
+    """Wrap ``fn(pandas.Series, ...) -> scalar`` as a grouped-aggregate UDF
+    (pass it to :func:`aggregate_by` as one of ``pandas_aggs``)."""
     return F.pandas_udf(fn, return_type)

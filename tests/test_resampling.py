@@ -161,3 +161,15 @@ def test_grouped_quantile_replicates_match_brute_force(spark):
     for g, cs in per_group.items():
         for r, v in _local_replicates(cs, 60, 0.9).items():
             assert got[(g, r)] == v
+
+
+def test_user_statistic_of_weighted_rows_matches_mean(spark, sample):
+    """A statistic given as a function of weighted rows sees the same resamples."""
+    fast = {(r["g"], r["replicate"]): r["stat"]
+            for r in boot.bootstrap_replicates(sample, "x", ["g"], 40, seed=6).collect()}
+    generic = {(r["g"], r["replicate"]): r["stat"]
+               for r in boot.bootstrap_replicates(sample, "x", ["g"], 40, seed=6,
+                                                  statistic=boot.weighted_mean).collect()}
+    assert set(fast) == set(generic)
+    for k, v in fast.items():
+        assert generic[k] == pytest.approx(v, rel=1e-12)

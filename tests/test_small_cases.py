@@ -314,3 +314,26 @@ def test_cdf_at_with_a_limit_per_row(spark):
     assert r["q"] == pytest.approx(math.sqrt(35 / 3))
     d = spark.createDataFrame([(8.0, 10.0), (5.0, 5.0)], "paid double, gross double")
     assert d.agg(discount_share("paid", "gross").alias("d")).collect()[0]["d"] == pytest.approx(2 / 15)
+
+
+def test_counts_sums_and_null_filter(spark):
+    df = spark.createDataFrame([("a", 1.0, 2), ("a", None, 3), (None, 4.0, None)], "k string, x double, y int")
+    assert {(r["k"], r["rows"]) for r in summ.row_count(df, ["k"]).collect()} == {("a", 2), (None, 1)}
+    sums = {r["k"]: (r["x"], r["y"]) for r in summ.grouped_sum(df, ["k"], ["x", "y"]).collect()}
+    assert sums == {"a": (1.0, 5), None: (4.0, None)}
+    assert prep.filter_not_null(df, "x").count() == 2
+
+
+def test_pandas_aggregate_beside_builtins(spark):
+    import pandas as pd
+
+    from statframe.operators.custom import aggregate_by, pandas_aggregate
+
+    def spread(v: pd.Series) -> float:
+        return float(v.max() - v.min())
+
+    rng = pandas_aggregate(spread, "double")
+    df = spark.createDataFrame([("a", 1.0), ("a", 4.0), ("b", 2.0)], "k string, x double")
+    got = {r["k"]: (r["n"], r["range"]) for r in
+           aggregate_by(df, ["k"], F.count("x").alias("n"), pandas_aggs=[rng("x").alias("range")]).collect()}
+    assert got == {"a": (2, 3.0), "b": (1, 0.0)}
