@@ -247,3 +247,22 @@ def receipt_bootstrap_quantile_ci_by_store(
     ci = bootstrap_estimate_ci(v, "value", BY_STORE, replicates, tail, seed, Quantile(p))
     return ci.select("store", "n", F.lit(float(p)).alias("p"), F.col("estimate").alias("quantile"),
                      "low", "high")
+
+
+def receipt_store_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation and covariances of daily receipt totals between every pair of
+    stores, over the till days both stores have usable receipts: which stores
+    move together."""
+    from statframe.operators.association import pairwise_correlation
+
+    r = unique_receipts(spark, data_dir, ["store", "ts", "values"])
+    daily = (
+        r.where(usable("values") & F.col("store").isNotNull())
+        .groupBy("store", F.to_date("ts").alias("day"))
+        .agg(F.sum("values").alias("total"))
+    )
+    m = pairwise_correlation(daily, "store", "day", "total")
+    return m.select(
+        F.col("item_a").alias("store_a"), F.col("item_b").alias("store_b"),
+        F.col("pairs").alias("days"), "pearson", "cov_pop", "cov_samp",
+    )

@@ -90,3 +90,11 @@ RECEIPT_DAILY_TOTALS_STREAM_SQL = f"""WITH {UNIQUE_CTE}
 SELECT r.store, r.ts::DATE AS day, count(*) AS receipts, count(u.value) AS n,
        coalesce(sum(u.value), 0.0) AS total
 FROM r LEFT JOIN u ON r.id = u.id GROUP BY r.store, r.ts::DATE"""
+
+RECEIPT_STORE_PAIR_CORRELATION_SQL = f"""WITH {UNIQUE_CTE},
+d AS (SELECT store, ts::DATE AS day, sum(value) AS total FROM u WHERE store IS NOT NULL GROUP BY store, ts::DATE)
+SELECT a.store AS store_a, b.store AS store_b, count(*) AS days,
+       covar_pop(a.total, b.total) / nullif(stddev_pop(a.total) * stddev_pop(b.total), 0) AS pearson,
+       covar_pop(a.total, b.total) AS cov_pop, covar_samp(a.total, b.total) AS cov_samp
+FROM d a JOIN d b ON a.day = b.day AND a.store < b.store
+GROUP BY a.store, b.store HAVING count(*) >= 2"""
