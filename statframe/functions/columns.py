@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits, optionally a point followed by digits.
 DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_PART = r"^([+-]?[0-9]+)"
 
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around numbers: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def decimal_to_double(c: str | Column) -> Column:
@@ -35,10 +39,7 @@ def decimal_to_int(c: str | Column) -> Column:
     Bad text, null, and numbers beyond the int range give null.
     """
     t = strip_ws(c)
-    return F.when(
-        t.rlike(DECIMAL_NUMERAL),
-        F.regexp_extract(t, _INTEGER_PART, 1).try_cast("int"),
-    )
+    return F.when(t.rlike(DECIMAL_NUMERAL), F.substring_index(t, ".", 1).try_cast("int"))
 
 
 def usable(c: str | Column) -> Column:
