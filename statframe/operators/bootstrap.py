@@ -141,7 +141,8 @@ def _weighted_rows(replicates: int):
 
 
 def _slab_totals(replicates: int):
-    """Per task: each replicate's total weight per (group, slab)."""
+    """Per task: each replicate's total weight per (group, slab), as one array
+    of ``replicates`` totals per (group, slab)."""
     def run(batches):
         table = PoissonTable()
         reps = np.arange(replicates, dtype=np.int64)
@@ -162,17 +163,41 @@ def _slab_totals(replicates: int):
                         acc[key] += sums[j]
                     else:
                         acc[key] = sums[j].astype(np.float64)
-        for (gk, sk), tot in acc.items():
+        if acc:
+            keys = list(acc)
             yield pd.DataFrame({
-                "__g": np.full(replicates, gk, dtype=np.int64),
-                "__slab": np.full(replicates, sk, dtype=np.int64),
-                "replicate": reps.astype(np.int32),
-                "__w": tot,
+                "__g": np.array([k[0] for k in keys], dtype=np.int64),
+                "__slab": np.array([k[1] for k in keys], dtype=np.int64),
+                "__w": [acc[k] for k in keys],
             })
 
     return run
 
 
+def _target_slabs(p: float):
+    """Per group: for every replicate, the slab where its running weight first
+    reaches p of its total, the weight before that slab, and the total."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        slabs, inv = np.unique(pdf["__slab"].to_numpy(), return_inverse=True)
+        w = np.zeros((len(slabs), len(pdf["__w"].iloc[0])))
+        np.add.at(w, inv.ravel(), np.stack(pdf["__w"].to_numpy()))
+        cum = np.cumsum(w, axis=0)
+        total = cum[-1]
+        keep = total > 0
+        hit = np.argmax(cum >= p * total[None, :], axis=0)
+        reps = np.arange(w.shape[1])
+        before = cum[hit, reps] - w[hit, reps]
+        return pd.DataFrame({
+            "__g": np.full(int(keep.sum()), int(pdf["__g"].iloc[0]), dtype=np.int64),
+            "replicate": reps[keep].astype(np.int32),
+            "__slab": slabs[hit[keep]].astype(np.int64),
+            "__before": before[keep],
+            "__total": total[keep],
+        })
+
+    return run
+
+
 class Quantile:
     """Bootstrap statistic: the smallest value with at least ``p`` of the
     resample at or below it (for p = 0.5, the lower median)."""
@@ -192,26 +217,13 @@ def _quantile_replicates(cells: DataFrame, replicates: int, q: Quantile) -> Data
     cells in those slabs and orders them, so no replicate ever orders all
     values.
     """
-    from pyspark.sql import Window
-
     cells = cells.withColumn("__slab", value_slab("__x", q.per_octave))
     totals = _spread(cells, "__g", "__slab").mapInPandas(
-        _slab_totals(replicates), "__g long, __slab long, replicate int, __w double"
+        _slab_totals(replicates), "__g long, __slab long, __w array<double>"
     )
-    totals = totals.groupBy("__g", "__slab", "replicate").agg(F.sum("__w").alias("__w"))
-    w = Window.partitionBy("__g", "replicate")
-    ordered = totals.select(
-        "__g", "__slab", "replicate", "__w",
-        F.sum("__w").over(w.orderBy("__slab").rowsBetween(Window.unboundedPreceding, 0)).alias("__cum"),
-        F.sum("__w").over(w).alias("__total"),
-    ).where(F.col("__total") > 0)
-    need = F.lit(q.p) * F.col("__total")
-    target = (
-        ordered.where(F.col("__cum") >= need)
-        .groupBy("__g", "replicate")
-        .agg(F.min(F.struct("__slab", (F.col("__cum") - F.col("__w")).alias("__before"),
-                            "__total")).alias("__t"))
-        .select("__g", "replicate", "__t.__slab", "__t.__before", "__t.__total")
+    target = totals.groupBy("__g").applyInPandas(
+        _target_slabs(q.p),
+        "__g long, replicate int, __slab long, __before double, __total double",
     )
     slabs_needed = target.select("__g", "__slab").distinct()
     inside = cells.join(slabs_needed, ["__g", "__slab"], "left_semi")
