@@ -13,10 +13,12 @@ Weights are counter-based: a uniform from a 64-bit mix of (cell key,
 replicate), with the cell key a hash of (seed, group, value), is turned into
 a Poisson(m) count by inverting its CDF. Results depend only on the seed and
 the data, never on partitioning, and any single weight can be recomputed in
-any task. Each task adds up its weighted sums per (group, replicate); Spark
-then merges them in a grouped aggregate. Interval ends are read from the
-sorted replicate statistics, whose number per group is bounded by the
-replicate count.
+any task. Cells are spread over tasks by (group, value slab), so a hot group
+is split across many tasks; each task returns, per (group, slab), arrays of
+per-replicate sums, and a group's arrays (one per slab, a bounded number)
+are added up in one small step. Interval ends are read from the sorted
+replicate statistics, whose number per group is bounded by the replicate
+count.
 """
 
 from __future__ import annotations
@@ -90,35 +92,54 @@ def _spread(df: DataFrame, *cols: str) -> DataFrame:
 _CHUNK_DRAWS = 4_000_000
 
 
-def _mean_partials(replicates: int):
+def _slab_sums(replicates: int):
+    """Per task: for each (group, slab) of value cells, every replicate's total
+    weight and weighted sum, as two arrays of ``replicates`` entries."""
     def run(batches):
         table = PoissonTable()
         reps = np.arange(replicates, dtype=np.int64)
-        acc: dict[int, list[np.ndarray]] = {}
+        acc: dict[tuple[int, int], list[np.ndarray]] = {}
         step = max(1, _CHUNK_DRAWS // replicates)
         for pdf in batches:
             for lo in range(0, len(pdf), step):
                 part = pdf.iloc[lo:lo + step]
-                g = part["__g"].to_numpy()
                 x = part["__x"].to_numpy()
                 w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
-                labels, sw = group_row_sums(g, w)
-                _, swx = group_row_sums(g, w * x[:, None])
-                for j, gk in enumerate(labels):
-                    a = acc.get(int(gk))
-                    if a is None:
-                        a = acc[int(gk)] = [np.zeros(replicates), np.zeros(replicates)]
-                    a[0] += sw[j]
-                    a[1] += swx[j]
-        for gk, (sw, swx) in acc.items():
-            yield pd.DataFrame(
-                {"__g": np.full(replicates, gk, dtype=np.int64), "replicate": reps.astype(np.int32),
-                 "__sw": sw, "__swx": swx}
-            )
+                pair = np.stack([part["__g"].to_numpy(), part["__slab"].to_numpy()], axis=1)
+                uniq, inv = np.unique(pair, axis=0, return_inverse=True)
+                labels, sw = group_row_sums(inv.ravel(), w)
+                _, swx = group_row_sums(inv.ravel(), w * x[:, None])
+                for j, lab in enumerate(labels):
+                    key = (int(uniq[lab, 0]), int(uniq[lab, 1]))
+                    if key in acc:
+                        acc[key][0] += sw[j]
+                        acc[key][1] += swx[j]
+                    else:
+                        acc[key] = [sw[j].astype(np.float64), swx[j].astype(np.float64)]
+        if acc:
+            keys = list(acc)
+            yield pd.DataFrame({
+                "__g": np.array([k[0] for k in keys], dtype=np.int64),
+                "__sw": [acc[k][0] for k in keys],
+                "__swx": [acc[k][1] for k in keys],
+            })
 
     return run
 
 
+def _replicate_means(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per group: add up the slab arrays and divide; empty replicates drop."""
+    sw = np.stack(pdf["__sw"].to_numpy()).sum(axis=0)
+    swx = np.stack(pdf["__swx"].to_numpy()).sum(axis=0)
+    keep = sw > 0
+    reps = np.arange(len(sw))[keep]
+    return pd.DataFrame({
+        "__g": np.full(len(reps), int(pdf["__g"].iloc[0]), dtype=np.int64),
+        "replicate": reps.astype(np.int32),
+        "stat": swx[keep] / sw[keep],
+    })
+
+
 def _weighted_rows(replicates: int):
     def run(batches):
         table = PoissonTable()
@@ -278,13 +299,12 @@ def weighted_quantile(p: float) -> Quantile:
 def _replicate_stats(cells: DataFrame, replicates: int, statistic) -> DataFrame:
     """(__g, replicate, stat) from value cells."""
     if isinstance(statistic, str) and statistic == "mean":
-        schema = "__g long, replicate int, __sw double, __swx double"
-        parts = _spread(cells, "__key").mapInPandas(_mean_partials(replicates), schema)
-        return (
-            parts.groupBy("__g", "replicate")
-            .agg(F.sum("__sw").alias("__sw"), F.sum("__swx").alias("__swx"))
-            .where(F.col("__sw") > 0)
-            .select("__g", "replicate", (F.col("__swx") / F.col("__sw")).alias("stat"))
+        cells = cells.withColumn("__slab", value_slab("__x", 8))
+        sums = _spread(cells, "__g", "__slab").mapInPandas(
+            _slab_sums(replicates), "__g long, __sw array<double>, __swx array<double>"
+        )
+        return sums.groupBy("__g").applyInPandas(
+            _replicate_means, "__g long, replicate int, stat double"
         )
     if isinstance(statistic, Quantile):
         return _quantile_replicates(cells, replicates, statistic)
