@@ -68,13 +68,17 @@ def _value_cells(
     nulls = [F.col(k).isNull() for k in keys]
     gkey = F.xxhash64(F.lit(seed).cast("long"), *[F.col(k) for k in keys], *nulls)
     base = df.where(usable(value)).select(*keys, F.col(value).cast("double").alias("__x"))
+    # The filter on the count (always true) keeps the count in every branch
+    # that reads the cells, so all of them share one aggregate and Spark
+    # computes it once.
     cells = (
         base.groupBy(*keys, "__x")
         .agg(F.count(F.lit(1)).alias("__m"))
+        .where(F.col("__m") > 0)
         .withColumn("__g", gkey)
         .withColumn("__key", F.xxhash64(F.col("__g"), F.col("__x")))
     )
-    groups = cells.select(*keys, "__g").dropDuplicates(["__g"])
+    groups = cells.groupBy("__g", *keys).agg(F.sum("__m").alias("__n"))
     return cells.select("__g", "__x", "__m", "__key"), groups
 
 
@@ -347,7 +351,7 @@ def bootstrap_replicates(
     by = list(by)
     cells, groups = _value_cells(df, value, by, seed)
     stats = _replicate_stats(cells, replicates, statistic)
-    return join_on_keys(stats, groups, ["__g"]).select(*by, "replicate", "stat")
+    return join_on_keys(stats, groups.drop("__n"), ["__g"]).select(*by, "replicate", "stat")
 
 
 def bootstrap_estimate_ci(
@@ -369,7 +373,7 @@ def bootstrap_estimate_ci(
     if point is None:
         raise ValueError("estimate needs 'mean' or a Quantile")
     out = join_on_keys(point, interval, ["__g"], "left")
-    out = join_on_keys(out, groups, ["__g"])
+    out = join_on_keys(out, groups.drop("__n"), ["__g"])
     return out.select(*by, F.col("n").cast("long").alias("n"), "estimate", "low", "high")
 
 
@@ -410,7 +414,7 @@ def _diff_parts(df, value, sample, first, second, by, replicates, seed):
     keys = [*by, sample]
     sub = df.where(F.col(sample).isin(first, second))
     cells, groups = _value_cells(sub, value, keys, seed)
-    reps = join_on_keys(_replicate_stats(cells, replicates, "mean"), groups, ["__g"])
+    reps = join_on_keys(_replicate_stats(cells, replicates, "mean"), groups.drop("__n"), ["__g"])
     wide = reps.groupBy(*by, "replicate").agg(
         F.max(F.when(F.col(sample) == F.lit(first), F.col("stat"))).alias("__m1"),
         F.max(F.when(F.col(sample) == F.lit(second), F.col("stat"))).alias("__m2"),
@@ -457,7 +461,7 @@ def bootstrap_diff_estimate_ci(
     point = join_on_keys(
         cells.groupBy("__g").agg(F.sum("__m").alias("__n"),
                                  F.sum(F.col("__m") * F.col("__x")).alias("__s")),
-        groups, ["__g"],
+        groups.drop("__n"), ["__g"],
     )
     m1 = F.col(sample) == F.lit(first)
     m2 = F.col(sample) == F.lit(second)
