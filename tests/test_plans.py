@@ -27,8 +27,9 @@ def d():
 def test_income_jobs_read_only_three_columns(spark, d):
     for job in (income.income_table_read, income.income_gender_chi_square, income.income_bucketize):
         for line in scans(plan_of(job(spark, d))):
-            schema = line.split("ReadSchema: ")[1]
-            assert "tax_year" not in schema and "age_range" not in schema
+            read = re.search(r"FileScan \w+ \[([^\]]*)\]", line).group(1)
+            names = {c.split("#")[0] for c in read.split(",")}
+            assert names <= {"income", "Male", "Female"}, names
 
 
 def test_receipt_jobs_prune_columns(spark, d):
