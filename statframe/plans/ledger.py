@@ -336,3 +336,11 @@ def sales_ecdf_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct value, to compare weekday sales profiles."""
     typed = typed_store_rows(spark, data_dir).where(F.col("Open") == 1)
     return dist.ecdf(typed.select("DayOfWeek", "Sales"), "Sales", ["DayOfWeek"])
+
+
+def promo_effect_size_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, Cohen's d of promotion days against other open days, with
+    both poolings: where promotions move daily Sales most."""
+    from statframe.operators.inference import cohens_d
+
+    return cohens_d(_open_days(spark, data_dir), "Sales", "Promo", 1, 0, ["Store"])

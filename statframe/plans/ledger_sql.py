@@ -190,3 +190,15 @@ c AS (SELECT DayOfWeek, Sales, count(*) AS n FROM typed
 SELECT DayOfWeek, Sales, n, sum(n) OVER (PARTITION BY DayOfWeek ORDER BY Sales) AS cum_n,
        sum(n) OVER (PARTITION BY DayOfWeek ORDER BY Sales) / sum(n) OVER (PARTITION BY DayOfWeek) AS ecdf
 FROM c"""
+
+PROMO_EFFECT_SIZE_BY_STORE_SQL = f"""WITH {TYPED_CTE},
+v AS (SELECT Store, Promo, Sales FROM typed WHERE "Open" = 1 AND Sales IS NOT NULL),
+g AS (SELECT Store,
+             count(Sales) FILTER (WHERE Promo = 1) AS n1, count(Sales) FILTER (WHERE Promo = 0) AS n2,
+             avg(Sales) FILTER (WHERE Promo = 1) AS mean1, avg(Sales) FILTER (WHERE Promo = 0) AS mean2,
+             var_samp(Sales) FILTER (WHERE Promo = 1) AS v1, var_samp(Sales) FILTER (WHERE Promo = 0) AS v2
+      FROM v GROUP BY Store)
+SELECT Store, n1, n2, mean1, mean2,
+       (mean1 - mean2) / nullif(sqrt((n1 * v1 + n2 * v2) / nullif(n1 + n2, 0)), 0) AS d,
+       (mean1 - mean2) / nullif(sqrt(((n1 - 1) * v1 + (n2 - 1) * v2) / nullif(n1 + n2 - 2, 0)), 0) AS d_textbook
+FROM g"""
