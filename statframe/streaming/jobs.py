@@ -120,17 +120,32 @@ def sales_value_counts_stream(
     return latest_snapshot(spark, f"{loc}/table").select("Sales", "Sales_distCount")
 
 
-def _unique_receipts(spark, data_dir, files_per_batch):
-    return read_stream(spark, data_dir, "receipts", files_per_batch).dropDuplicates(["id"])
+def _unique_receipts(spark, data_dir, files_per_batch, resend_horizon=None):
+    """Receipts with re-sent copies dropped by id.
+
+    By default every id ever seen is remembered. With ``resend_horizon`` (an
+    interval such as "45 days") ids are remembered only within a watermark on
+    the till time, which bounds the state; receipts whose till time is older
+    than the watermark are then dropped, so the horizon must cover the longest
+    delivery delay.
+    """
+    r = read_stream(spark, data_dir, "receipts", files_per_batch)
+    if resend_horizon:
+        # Watermarks need a zoned timestamp; only relative times matter here.
+        r = r.withColumn("__event", F.col("ts").cast("timestamp"))
+        r = r.withWatermark("__event", resend_horizon).dropDuplicatesWithinWatermark(["id"])
+        return r.drop("__event")
+    return r.dropDuplicates(["id"])
 
 
 def receipt_summary_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    files_per_batch: int | None = None, resend_horizon: str | None = None,
 ) -> DataFrame:
     """Running per-store count, total, mean, min and max of receipt values,
     re-sent receipts counted once."""
     loc = _location(spark, "receipt_summary", data_dir, out_dir)
-    r = _unique_receipts(spark, data_dir, files_per_batch)
+    r = _unique_receipts(spark, data_dir, files_per_batch, resend_horizon)
     x = F.when(usable("values"), F.col("values"))
     agg = r.groupBy("store").agg(
         F.count(x).alias("n"),
@@ -144,12 +159,13 @@ def receipt_summary_stream(
 
 
 def receipt_daily_totals_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    files_per_batch: int | None = None, resend_horizon: str | None = None,
 ) -> DataFrame:
     """Per store and till day: receipts, usable values and their total. Late
     receipts count in the day of their till time; none is dropped."""
     loc = _location(spark, "receipt_daily_totals", data_dir, out_dir)
-    r = _unique_receipts(spark, data_dir, files_per_batch)
+    r = _unique_receipts(spark, data_dir, files_per_batch, resend_horizon)
     x = F.when(usable("values"), F.col("values"))
     agg = r.groupBy("store", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("receipts"),
@@ -162,12 +178,12 @@ def receipt_daily_totals_stream(
 
 def receipt_quartiles_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    files_per_batch: int | None = None, accuracy: int = 10000,
+    files_per_batch: int | None = None, accuracy: int = 10000, resend_horizon: str | None = None,
 ) -> DataFrame:
     """Approximate per-store quartiles of receipt values (rank error at most
     n/accuracy), maintained over the receipt stream."""
     loc = _location(spark, "receipt_quartiles", data_dir, out_dir)
-    r = _unique_receipts(spark, data_dir, files_per_batch)
+    r = _unique_receipts(spark, data_dir, files_per_batch, resend_horizon)
     x = F.when(usable("values"), F.col("values"))
     agg = r.groupBy("store").agg(
         F.count(x).alias("n"),

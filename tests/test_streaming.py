@@ -82,3 +82,13 @@ def test_work_dir_comes_from_the_session(spark):
     d = work_dir(spark)
     assert d and d == work_dir(spark)
     assert d.rstrip("/") == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_bounded_resend_horizon_gives_the_same_totals(spark, sf001, tmp_path):
+    """With a horizon longer than any delivery delay, the bounded-state
+    de-duplication counts exactly what the unbounded one does."""
+    full = streams.receipt_summary_stream(spark, sf001, out_dir=str(tmp_path / "a")).collect()
+    bounded = streams.receipt_summary_stream(
+        spark, sf001, out_dir=str(tmp_path / "b"), resend_horizon="3650 days"
+    ).collect()
+    assert_same_rows(bounded, full)
