@@ -28,12 +28,18 @@ def _window(by: Sequence[str]):
 
 
 def cumulative_counts(
-    df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    per_octave: int = 64,
 ) -> DataFrame:
     """One row per group and distinct usable value: n, cum_n and the group total.
 
     ``cum_n`` counts the group's values at or below the value. With
     ``weight`` each row counts that many times (a frequency column).
+    ``per_octave`` sets the slab resolution; raise it for data whose distinct
+    values crowd into narrow ranges.
     """
     by = list(by)
     w = F.col(weight) if weight else F.lit(1)
@@ -41,7 +47,7 @@ def cumulative_counts(
         df.where(usable(value))
         .groupBy(*by, value)
         .agg(F.sum(w).cast("long").alias("n"))
-        .withColumn("__slab", value_slab(value))
+        .withColumn("__slab", value_slab(value, per_octave))
     )
     slabs = counts.groupBy(*by, "__slab").agg(F.sum("n").alias("__slab_n"))
     in_order = _window(by).orderBy("__slab")
@@ -74,6 +80,7 @@ def exact_quantiles(
     probs: Mapping[str, float] = QUARTILES,
     by: Sequence[str] = (),
     weight: str | None = None,
+    per_octave: int = 64,
 ) -> DataFrame:
     """Exact quantiles per group: for each p, the smallest usable value v with at
     least p*n values at or below v. Each quantile is an observed value.
@@ -89,7 +96,7 @@ def exact_quantiles(
         df.where(usable(value))
         .groupBy(*by, value)
         .agg(F.sum(w).cast("long").alias("n"))
-        .withColumn("__slab", value_slab(value))
+        .withColumn("__slab", value_slab(value, per_octave))
     )
     slabs = counts.groupBy(*by, "__slab").agg(F.sum("n").alias("__slab_n"))
     in_order = _window(by).orderBy("__slab")
@@ -279,19 +286,19 @@ def histogram(df: DataFrame, value: str, k: int = 10, by: Sequence[str] = ()) ->
     )
 
 
-def ecdf(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def ecdf(df: DataFrame, value: str, by: Sequence[str] = (), per_octave: int = 64) -> DataFrame:
     """Empirical CDF: one row per group and distinct value with n, cum_n and
     ecdf = cum_n / (group's number of usable values)."""
-    cc = cumulative_counts(df, value, by)
+    cc = cumulative_counts(df, value, by, per_octave=per_octave)
     return cc.select(
         *by, value, "n", "cum_n", (F.col("cum_n") / F.col("total")).alias("ecdf")
     )
 
 
-def midrank(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def midrank(df: DataFrame, value: str, by: Sequence[str] = (), per_octave: int = 64) -> DataFrame:
     """1-based rank of each distinct value, ties getting their average position:
     ``cum_n - (n - 1)/2``."""
-    cc = cumulative_counts(df, value, by)
+    cc = cumulative_counts(df, value, by, per_octave=per_octave)
     return cc.select(
         *by, value, "n", "cum_n", (F.col("cum_n") - (F.col("n") - 1) / 2.0).alias("midrank")
     )

@@ -337,3 +337,15 @@ def test_pandas_aggregate_beside_builtins(spark):
     got = {r["k"]: (r["n"], r["range"]) for r in
            aggregate_by(df, ["k"], F.count("x").alias("n"), pandas_aggs=[rng("x").alias("range")]).collect()}
     assert got == {"a": (2, 3.0), "b": (1, 0.0)}
+
+
+def test_slab_resolution_does_not_change_results(spark):
+    import random
+
+    rnd = random.Random(2)
+    df = one_col(spark, [round(20 + rnd.random(), 4) for _ in range(500)] + [None, 0.0, -3.0])
+    base = dist.exact_quantiles(df, "x", {"a": 0.2, "b": 0.6}).collect()
+    for per in (1, 8, 4096):
+        assert dist.exact_quantiles(df, "x", {"a": 0.2, "b": 0.6}, per_octave=per).collect() == base
+        assert dist.midrank(df, "x", per_octave=per).orderBy("x").collect() == \
+            dist.midrank(df, "x").orderBy("x").collect()
