@@ -349,3 +349,10 @@ def test_slab_resolution_does_not_change_results(spark):
         assert dist.exact_quantiles(df, "x", {"a": 0.2, "b": 0.6}, per_octave=per).collect() == base
         assert dist.midrank(df, "x", per_octave=per).orderBy("x").collect() == \
             dist.midrank(df, "x").orderBy("x").collect()
+
+
+def test_pairwise_correlation_constant_series_is_null(spark):
+    rows = [("A", d, 10.1) for d in range(5)] + [("B", d, 3.0 + d * 0.7) for d in range(5)]
+    r = assoc.pairwise_correlation(spark.createDataFrame(rows, "item string, day int, v double"),
+                                   "item", "day", "v").collect()[0]
+    assert r["pairs"] == 5 and r["pearson"] is None
