@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.columns import usable
+from statframe.functions.columns import join_on_keys, usable
 from statframe.operators import distribution as dist
 from statframe.operators import frequency as freq
 from statframe.operators import summary as summ
@@ -266,3 +266,22 @@ def receipt_store_pair_correlation(spark: SparkSession, data_dir: str) -> DataFr
         F.col("item_a").alias("store_a"), F.col("item_b").alias("store_b"),
         F.col("pairs").alias("days"), "pearson", "cov_pop", "cov_samp",
     )
+
+
+def receipt_hour_profile_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and hour of the till time: receipts, usable values, their total
+    and the hour's share of the store's total value, to compare trading
+    patterns between stores."""
+    r = unique_receipts(spark, data_dir, ["store", "ts", "values"])
+    x = F.when(usable("values"), F.col("values"))
+    hours = r.groupBy("store", F.hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count(x).alias("n"),
+        F.coalesce(F.sum(x), F.lit(0.0)).alias("total"),
+    )
+    stores = hours.groupBy("store").agg(F.sum("total").alias("__store_total"))
+    out = join_on_keys(hours, stores, BY_STORE)
+    return out.select(
+        "store", "hour", "receipts", "n", "total",
+        F.try_divide(F.col("total"), F.col("__store_total")).alias("share"),
+    )

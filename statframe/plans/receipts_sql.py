@@ -98,3 +98,11 @@ SELECT a.store AS store_a, b.store AS store_b, count(*) AS days,
        covar_pop(a.total, b.total) AS cov_pop, covar_samp(a.total, b.total) AS cov_samp
 FROM d a JOIN d b ON a.day = b.day AND a.store < b.store
 GROUP BY a.store, b.store HAVING count(*) >= 2"""
+
+RECEIPT_HOUR_PROFILE_BY_STORE_SQL = f"""WITH {UNIQUE_CTE},
+h AS (SELECT r.store, hour(r.ts) AS hour, count(*) AS receipts, count(u.value) AS n,
+             coalesce(sum(u.value), 0.0) AS total
+      FROM r LEFT JOIN u ON r.id = u.id GROUP BY r.store, hour(r.ts))
+SELECT store, hour, receipts, n, total,
+       total / nullif(sum(total) OVER (PARTITION BY store), 0) AS share
+FROM h"""
