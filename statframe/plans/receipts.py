@@ -285,3 +285,18 @@ def receipt_hour_profile_by_store(spark: SparkSession, data_dir: str) -> DataFra
         "store", "hour", "receipts", "n", "total",
         F.try_divide(F.col("total"), F.col("__store_total")).alias("share"),
     )
+
+
+def receipt_weekday_goodness_of_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-squared goodness of fit of receipt counts by weekday of the till time
+    (1 = Monday .. 7 = Sunday) against the expected weekday shares."""
+    from statframe.operators.inference import chi_square_goodness_of_fit
+
+    r = unique_receipts(spark, data_dir, ["ts"])
+    observed = r.select(
+        (F.weekday("ts") + 1).cast("string").alias("category"), F.lit(1).alias("observed")
+    )
+    expected = read_table(spark, data_dir, "expected_shares").where(
+        F.col("variable") == "DayOfWeek"
+    ).select("category", "share")
+    return chi_square_goodness_of_fit(observed, expected)

@@ -356,3 +356,24 @@ def test_pairwise_correlation_constant_series_is_null(spark):
     r = assoc.pairwise_correlation(spark.createDataFrame(rows, "item string, day int, v double"),
                                    "item", "day", "v").collect()[0]
     assert r["pairs"] == 5 and r["pearson"] is None
+
+
+def test_receipt_weekday_goodness_of_fit_matches_direct_counts(spark, sf001):
+    import duckdb
+
+    from statframe.plans.receipts import receipt_weekday_goodness_of_fit
+
+    con = duckdb.connect()
+    counts = dict(con.execute(
+        f"SELECT isodow(ts)::VARCHAR, count(*) FROM (SELECT * FROM '{sf001}/receipts.parquet' "
+        "QUALIFY row_number() OVER (PARTITION BY id) = 1) GROUP BY 1").fetchall())
+    shares = dict(con.execute(
+        f"SELECT category, share FROM '{sf001}/expected_shares.parquet' WHERE variable = 'DayOfWeek'"
+    ).fetchall())
+    n = sum(counts.get(c, 0) for c in shares)
+    total = sum(shares.values())
+    stat = sum((counts.get(c, 0) - n * s / total) ** 2 / (n * s / total) for c, s in shares.items())
+    r = receipt_weekday_goodness_of_fit(spark, sf001).collect()[0]
+    assert (r["categories"], r["n"], r["dof"]) == (7, n, 6)
+    assert r["statistic"] == pytest.approx(stat, rel=1e-9)
+    assert r["p_value"] == pytest.approx(chi2_upper_tail(stat, 6), rel=1e-9, abs=1e-15)
