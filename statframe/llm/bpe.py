@@ -11,7 +11,7 @@ from itertools import chain
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 # The split pattern of the byte-level tokenizer family: a merge never crosses these pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -186,7 +186,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, text: str =
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in rest), pa.array(tokens, pa.list_(pa.int32()))], names=[*rest, "tokens"])
 
-    schema = docs.select(*rest).schema.add("tokens", ArrayType(IntegerType()))
+    schema = StructType([*docs.select(*rest).schema, StructField("tokens", ArrayType(IntegerType()))])
     return docs.select(*rest, text).mapInArrow(encode, schema)
 
 
@@ -201,4 +201,4 @@ def decode_documents(docs: DataFrame, tokenizer: str | None = None, tokens: str
             texts = ["".join(words.decode(row.values.to_numpy(False).tolist() if row.is_valid else [])) for row in ids]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    return docs.mapInArrow(decode, docs.schema.add("decoded", StringType()))
+    return docs.mapInArrow(decode, StructType([*docs.schema, StructField("decoded", StringType())]))
