@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statframe.sources.tables import read_table
 
-from . import bpe, exact_dedup, mixing, near_dedup, sharding
+from . import bpe, exact_dedup, mixing, near_dedup, quality, sharding
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,10 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     return sharding.sharded(docs, shards).select(
         "doc_id", (F.col("n_bytes") + 16).alias("size"), "text_crc32", F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the combined quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return quality.judged(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
