@@ -172,10 +172,11 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, text: str =
     """Replace the ``text`` column by ``tokens``, the ids that the tokenizer file gives it.
 
     Strings of added tokens count as those tokens wherever they stand in a text.
-    Null and empty text give an empty list; all other columns stay.
+    Null and empty text give an empty list; all other columns stay, but for one
+    that is already called ``tokens``.
     """
     vocabulary = _shared(docs, tokenizer or default_tokenizer())
-    rest = [c for c in docs.columns if c != text]
+    rest = [c for c in docs.columns if c not in (text, "tokens")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary()

@@ -16,7 +16,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     takes, sources weighing 3, 1, 2 in turn and repeating twice at most."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "text"])
     return mixing.mixture(docs).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates by five-word shingles."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return near_dedup.near_duplicates(docs).select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id", "kept")
+        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id",
+        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:

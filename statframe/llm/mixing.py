@@ -52,8 +52,8 @@ def mixture(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_epochs: float = 2.0,
     seed: int = 17, id_col: str = "doc_id", source: str = "source", text: str = "text",
 ) -> DataFrame:
-    """How often each document enters the mix: all columns of ``docs`` plus
-    ``size`` (words), ``source_size``, ``target`` and ``copies``.
+    """How often each document enters the mix: the document as the struct ``row``
+    with ``size`` (words), ``source_size``, ``target`` and ``copies``.
 
     A source that is to give 1.4 times its words has every document once and, by
     a seeded draw of whole documents, about 0.4 of its words once more. The
@@ -65,9 +65,11 @@ def mixture(
     Null text has size 0, null is a source of its own, and a source without
     words has target 0 and enters once. An empty table gives an empty result.
     """
-    dice = F.xxhash64(F.lit(seed), F.col(id_col), "__size")
-    sized = docs.withColumn("__size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    sizes = stored(sized.select(F.col(source).alias("source"), F.col("__size").alias("size"), dice.alias("dice")), "sizes")
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
+        F.col(source).alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+    ).withColumn("dice", F.xxhash64(F.lit(seed), "id", "size"))
+    sizes = stored(sized.select("source", "size", "dice"), "sizes")
     targets = source_targets(sizes, weights, share, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
     targets = stored(targets.withColumn("whole", whole.cast("int")).withColumn(
@@ -95,7 +97,14 @@ def mixture(
 
     again = (F.col("slice") < F.col("end_slice")) | (
         (F.col("slice") == F.col("end_slice")) & (F.col("dice") <= F.col("end_dice")))
-    mixed = sized.withColumn("dice", dice).withColumn("slice", slice_of)
-    return mixed.join(plan, F.col(source).eqNullSafe(F.col("__source"))).select(
-        *docs.columns, F.col("__size").alias("size"), "source_size", "target",
+    mixed = sized.withColumn("slice", slice_of)
+    return mixed.join(plan, mixed.source.eqNullSafe(plan["__source"])).select(
+        "row", "size", "source_size", "target",
         (F.col("whole") + F.coalesce(again, F.lit(False)).cast("int")).alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, **how) -> DataFrame:
+    """The mix itself: the rows of ``docs`` with their columns unchanged, each as
+    often as ``mixture`` says, some not at all."""
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    return mixture(docs, **how).where("copies > 0").select("row", copy).select("row.*")

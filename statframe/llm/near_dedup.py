@@ -63,8 +63,8 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by at least
     ``percent`` of their union; one row per document with ``n_shingles``,
-    ``component_id`` (the smallest id reachable over such links), ``kept`` and
-    the text's digest.
+    ``component_id`` (the smallest id reachable over such links), ``kept`` (true for
+    one document of each group, which has that id) and the text's digest.
 
     Documents with the same shingle set are one node of the link graph. Nodes
     meet in the buckets of 32 bands of four signature slots; two sets that
@@ -88,7 +88,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     same = ["set_a", "set_b"]
     nodes = stored(
         rows.where("n_shingles > 0").groupBy(*same)
-        .agg(F.min("row").alias("node"), F.min("doc").alias("least_doc")), "sets")
+        .agg(F.min("row").alias("node"), F.min(F.struct(F.col("doc").isNull().alias("unknown"), "doc", "row")).alias("first")), "sets")
     met = stored(
         rows.join(nodes, [rows.row == nodes.node]).select("node", F.explode("bands").alias("bucket")), "buckets")
     counts = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -139,10 +139,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         groups = connected_components(links.union(more))
 
     joined = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = joined.groupBy("component").agg(F.min("least_doc").alias("component_id"))
-    named = joined.join(least, "component").select(*same, "component_id")
+    least = joined.groupBy("component").agg(F.min("first").alias("first"))
+    named = joined.drop("first").join(least, "component").select(*same, "first")
     found = rows.where("n_shingles > 0").join(named, same)
-    alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc"))
+    alone = rows.where("n_shingles = 0").withColumn("first", F.struct(F.lit(False).alias("unknown"), "doc", "row"))
     return found.select(*alone.columns).union(alone).select(
-        F.col("doc").alias(id_col), "n_shingles", "component_id",
-        F.col("doc").eqNullSafe(F.col("component_id")).alias("kept"), *TEXT_KEY)
+        F.col("doc").alias(id_col), "n_shingles", F.col("first.doc").alias("component_id"),
+        (F.col("row") == F.col("first.row")).alias("kept"), *TEXT_KEY)

@@ -72,20 +72,22 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     # A line with a word, without the lines that have none.
     lines = F.when(whole == "", F.array().cast("array<string>")).otherwise(
         F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda s: s.rlike(WORD)))
+    measures = {
+        "n_words": F.size("__words"),
+        "word_chars": F.length(F.array_join("__words", "")),
+        "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)),
+        "n_lines": F.size("__lines"),
+        "n_dup_lines": F.size("__lines") - F.size(F.array_distinct("__lines")),
+        "n_repeat_words": repeated_words(F.col("__words")),
+        "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
+        "n_shouts": F.regexp_count(whole, F.lit("[!?]{2}")),
+        "n_ended": F.regexp_count(whole, F.lit(r"[.!?:;…。！？)\"”»'](?=" + BLANK + r"*(\n|$))")),
+    }
+    # Exploding one struct keeps later filters above it, so each text is measured once.
+    measured = F.explode(F.array(F.struct(*[c.cast("long").alias(name) for name, c in measures.items()])))
     return (
-        docs.withColumns({"__words": words, "__lines": lines})
-        .withColumns({
-            "n_words": F.size("__words").cast("long"),
-            "word_chars": F.length(F.array_join("__words", "")).cast("long"),
-            "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)).cast("long"),
-            "n_lines": F.size("__lines").cast("long"),
-            "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-            "n_repeat_words": repeated_words(F.col("__words")),
-            "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")).cast("long"),
-            "n_shouts": F.regexp_count(whole, F.lit("[!?]{2}")).cast("long"),
-            "n_ended": F.regexp_count(whole, F.lit(r"[.!?:;…。！？)\"”»'](?=" + BLANK + r"*(\n|$))")).cast("long"),
-        })
-        .drop("__words", "__lines")
+        docs.withColumns({"__words": words, "__lines": lines}).select(*docs.columns, measured.alias("__measured"))
+        .select(*docs.columns, "__measured.*")
     )
 
 
