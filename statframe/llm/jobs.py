@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statframe.sources.tables import read_table
 
-from . import bpe, exact_dedup, mixing, near_dedup, quality, sharding
+from . import bpe, exact_dedup, language, mixing, near_dedup, quality, sharding
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return quality.judged(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from the labelled documents that are not
+    held out; a quarter of them, chosen by a checksum of the id, is."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    model = language.learn(docs.where(~held_out))
+    return language.identified(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
