@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statframe.sources.tables import read_table
 
-from . import bpe, exact_dedup, language, mixing, near_dedup, quality, sharding
+from . import bpe, chat, exact_dedup, html_text, language, mixing, near_dedup, quality, sharding
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn(docs.where(~held_out))
     return language.identified(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return html_text.extracted(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training windows and state what reading them back
+    gives: digests of all turns and of the text that training learns from."""
+    read = chat.read_back(chat.formatted(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"), "formatted_chars")
