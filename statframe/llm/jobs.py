@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statframe.sources.tables import read_table
 
-from . import bpe, chat, exact_dedup, html_text, language, mixing, near_dedup, quality, sharding
+from . import bpe, chat, exact_dedup, html_text, language, line_dedup, mixing, near_dedup, quality, sharding
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every document with its group of equal and similar lines."""
+    return line_dedup.similar_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
 from .exact_dedup import TEXT_KEY, text_key
+from .grouping import similar_groups
 from .shingles import mix, shingle_sets
 from .storage import stored
 from .superminhash import band_keys, signatures
@@ -52,14 +52,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["set_a", "set_b", "shingles"])
 
 
-def _similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two shingle sets share at least ``percent`` of their union."""
-    na, nb = F.size(a), F.size(b)
-    fits = 100 * F.least(na, nb) >= percent * F.greatest(na, nb)
-    both = F.size(F.array_intersect(a, b))
-    return fits & (100 * both >= percent * (na + nb - both))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by at least
     ``percent`` of their union; one row per document with ``n_shingles``,
@@ -69,10 +61,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     Documents with the same shingle set are one node of the link graph. Nodes
     meet in the buckets of 32 bands of four signature slots; two sets that
     overlap by 75 % miss each other in all bands about 5 times in a million.
-    In a bucket, every node is checked against the one that meets most others.
-    Nodes that remain apart are then checked, on whole sets, against all others
-    in their bucket, inside the join, so only true links leave it. All links
-    come from whole shingle sets, never from signatures.
+    ``similar_groups`` confirms links on whole shingle sets, never on signatures.
 
     A null, empty or blank text has no shingles and is linked with nothing. A
     null id never names a component that has another id. An empty table gives an
@@ -91,53 +80,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         .agg(F.min("row").alias("node"), F.min(F.struct(F.col("doc").isNull().alias("unknown"), "doc", "row")).alias("first")), "sets")
     met = stored(
         rows.join(nodes, [rows.row == nodes.node]).select("node", F.explode("bands").alias("bucket")), "buckets")
-    counts = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(met.join(counts, "bucket"), "shared")
-
-    degree = shared.groupBy("node").agg(F.sum("n").alias("degree"))
-    hubs = (
-        shared.join(degree, "node").groupBy("bucket")
-        .agg(F.max(F.struct("degree", -F.col("node"))).alias("hub"))
-        .select("bucket", (-F.col("hub.col2")).alias("hub"))
-    )
-    spokes = shared.join(hubs, "bucket").where("node != hub").select("node", "hub").distinct()
-
-    wanted = degree.join(nodes, "node").select("node", *same)
-    owners = rows.join(wanted, [rows.row == wanted.node], "left_semi").select(F.col("doc").alias("owner"))
-    sets = (
-        whole.join(owners, whole.doc.eqNullSafe(owners.owner), "left_semi").select("text")
-        .mapInArrow(_sets, "set_a long, set_b long, shingles array<long>")
-    )
-    sets = stored(sets.join(wanted, same).select("node", "shingles"), "shingles")
-
-    hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    links = stored(
-        spokes.join(sets, "node").join(hub_sets, "hub")
-        .where(_similar(F.col("shingles"), F.col("hub_shingles"), percent))
-        .select(F.col("node").alias("a"), F.col("hub").alias("b")), "links")
-    groups = connected_components(links)
-
-    size = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_alike"))
-    placed = stored(
-        shared.where("n > 2").join(groups.join(size, "component"), "node", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("component"), "n_alike"), "placed")
-    mixed = (
-        placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                     F.max_by("component", "n_alike").alias("main"))
-        .where("least != most").select("bucket", "main")
-    )
-    apart = placed.join(mixed, "bucket").join(sets, "node")
-    few = apart.where("component != main").select(
-        "bucket", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "shingles")])
-    more = (
-        apart.join(few, "bucket")
-        .where((F.col("component") != F.col("component_2")) & _similar(F.col("shingles"), F.col("shingles_2"), percent))
-        .select(F.col("node").alias("a"), F.col("node_2").alias("b"))
-    )
-    more = stored(more, "links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
 
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        own = wanted.join(nodes, "node").select("node", *same)
+        owners = rows.join(own, [rows.row == own.node], "left_semi").select(F.col("doc").alias("owner"))
+        sets = (
+            whole.join(owners, whole.doc.eqNullSafe(owners.owner), "left_semi").select("text")
+            .mapInArrow(_sets, "set_a long, set_b long, shingles array<long>")
+        )
+        return sets.join(own, same).select("node", "shingles")
+
+    groups = similar_groups(met, sets_of, percent)
     joined = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.groupBy("component").agg(F.min("first").alias("first"))
     named = joined.drop("first").join(least, "component").select(*same, "first")
