@@ -65,7 +65,7 @@ def formatted(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataF
     is_system = (F.col("at") == 1) & (F.col("role") == "system")
     body = F.concat(F.lit(START), _one_line(F.col("role")), F.lit("\n"), escaped(F.col("text")), F.lit(END + "\n"))
     rows = (
-        rows.withColumn("body", body)
+        rows.withColumns({"body": body, "is_system": is_system})
         .withColumn("system", F.first(F.when(is_system, F.struct("body", "cost"))).over(line))
         .withColumn("system_cost", F.coalesce("system.cost", F.lit(0)))
         .withColumn("own_cost", F.when(is_system, F.lit(0)).otherwise(F.col("cost")))
@@ -74,7 +74,7 @@ def formatted(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataF
         .withColumn("n_long", F.sum("long").over(line))
         .withColumn("part", F.struct(F.col("n_long"), "long", F.floor(F.col("begin") * 2 / room).alias("half")))
     )
-    new = F.coalesce(F.col("part") != F.lag("part").over(line), F.lit(True))
+    new = F.coalesce((F.col("part") != F.lag("part").over(line)) | F.lag("is_system").over(line), F.lit(True))
     turn = F.struct("at", "role", "body", "cost")
     # Earlier turns whose tokens, up to here, fit into the history; the system turn stands apart.
     recent = Window.partitionBy("conv_id").orderBy("begin").rangeBetween(-history, -1)
