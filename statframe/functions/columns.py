@@ -74,8 +74,12 @@ def value_slab(c: str | Column, per_octave: int = 64) -> Column:
     )
 
 
+# Over how many tasks the rows of one group may spread when they meet its statistics.
+SPREAD = 32
+
+
 def join_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread: int = 1
 ) -> DataFrame:
     """Attach ``right``'s columns to ``left`` by group keys, null being a key value.
 
@@ -83,11 +87,19 @@ def join_on_keys(
     side that is small at run time and splits skewed keys otherwise). Without
     keys ``right`` must be a one-row aggregate: its columns become scalar
     subqueries, evaluated once and shipped to every task as literals.
+
+    With ``spread`` the rows of one key may go to that many tasks, for which
+    ``right``, a small table, is repeated as often.
     """
     keys = list(keys)
     if not keys:
         return left.withColumns({c: right.select(c).scalar() for c in right.columns})
     tmp = {k: f"__rk_{i}" for i, k in enumerate(keys)}
     r = right.withColumnsRenamed(tmp)
+    if spread > 1:
+        left = left.withColumn("__part", F.spark_partition_id() % spread)
+        r = r.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[tmp[k]]) for k in keys])
-    return left.join(r, cond, how).drop(*tmp.values())
+    if spread > 1:
+        cond = cond & (left["__part"] == r["__copy"])
+    return left.join(r, cond, how).drop(*tmp.values(), "__part", "__copy")

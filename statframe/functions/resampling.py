@@ -22,7 +22,11 @@ def hash_uniform(*cols: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
 
 
-def poisson_cdf(mean: float = 1.0, upto: int = 30) -> list[float]:
+# More copies of a row than this have a chance below the resolution of a double.
+MOST_COPIES = 30
+
+
+def poisson_cdf(mean: float = 1.0, upto: int = MOST_COPIES) -> list[float]:
     """Cumulative Poisson(mean) probabilities P(K <= k) for k = 0..upto."""
     out, term, total = [], math.exp(-mean), 0.0
     for k in range(upto + 1):
@@ -33,10 +37,10 @@ def poisson_cdf(mean: float = 1.0, upto: int = 30) -> list[float]:
     return out
 
 
-def poisson1_count(u: Column, upto: int = 30) -> Column:
+def poisson1_count(u: Column) -> Column:
     """Poisson(1) draw from a uniform ``u`` by inverting the CDF."""
-    expr = F.lit(upto + 1)
-    for k, p in reversed(list(enumerate(poisson_cdf(1.0, upto)))):
+    expr = F.lit(MOST_COPIES + 1)
+    for k, p in reversed(list(enumerate(poisson_cdf(1.0)))):
         expr = F.when(u < F.lit(p), F.lit(k)).otherwise(expr)
     return expr.cast("int")
 

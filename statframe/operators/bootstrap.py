@@ -24,6 +24,7 @@ count.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -46,14 +47,14 @@ from statframe.functions.resampling import (
 WeightedStatistic = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def resample(df: DataFrame, key: str, seed: int, upto: int = 30) -> DataFrame:
+def resample(df: DataFrame, key: str, seed: int) -> DataFrame:
     """Rows repeated by an independent Poisson(1) count drawn from hash(seed, key).
 
     The key must be unique per row. The same seed and input give the same
     multiset whatever the partitioning.
     """
     u = hash_uniform(F.lit(seed).cast("long"), F.col(key))
-    counted = df.withColumn("__w", poisson1_count(u, upto)).where(F.col("__w") > 0)
+    counted = df.withColumn("__w", poisson1_count(u)).where(F.col("__w") > 0)
     return counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__w")))).drop(
         "__w", "__copy"
     )
@@ -199,6 +200,12 @@ def _slab_totals(replicates: int):
     return run
 
 
+def _ranks(p: float, totals: np.ndarray) -> np.ndarray:
+    """The rank of quantile ``p`` among each of ``totals`` draws, by whole numbers."""
+    above, below = Decimal(repr(float(p))).as_integer_ratio()
+    return np.array([-(-int(total) * above // below) for total in totals], dtype=np.float64)
+
+
 def _target_slabs(p: float):
     """Per group: for every replicate, the slab where its running weight first
     reaches p of its total, the weight before that slab, and the total."""
@@ -209,7 +216,7 @@ def _target_slabs(p: float):
         cum = np.cumsum(w, axis=0)
         total = cum[-1]
         keep = total > 0
-        hit = np.argmax(cum >= p * total[None, :], axis=0)
+        hit = np.argmax(cum >= _ranks(p, total)[None, :], axis=0)
         reps = np.arange(w.shape[1])
         before = cum[hit, reps] - w[hit, reps]
         return pd.DataFrame({
@@ -270,7 +277,7 @@ def _slab_quantiles(p: float):
         keys = cells["__key"].to_numpy()
         m = cells["__m"].to_numpy()
         reps = targets["replicate"].to_numpy().astype(np.int64)
-        need = p * targets["__total"].to_numpy() - targets["__before"].to_numpy()
+        need = _ranks(p, targets["__total"].to_numpy()) - targets["__before"].to_numpy()
         out = np.empty(len(reps))
         step = max(1, _CHUNK_DRAWS // max(1, len(x)))
         for lo in range(0, len(reps), step):

@@ -14,11 +14,12 @@ from __future__ import annotations
 import math
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statframe.functions.columns import join_on_keys, usable, value_slab
+from statframe.functions.columns import SPREAD, join_on_keys, usable, value_slab
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -27,6 +28,13 @@ def _window(by: Sequence[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
 
 
+def rank_of(p: float, n: Column) -> Column:
+    """The 1-based rank of the quantile ``p`` among ``n`` values: the least whole
+    number at or above p * n, worked out in decimals, and at least 1."""
+    exact = F.lit(Decimal(repr(float(p)))) * n.cast("decimal(20,0)")
+    return F.greatest(F.lit(1).cast("long"), F.ceil(exact).cast("long"))
+
+
 def cumulative_counts(
     df: DataFrame,
     value: str,
@@ -83,7 +91,8 @@ def exact_quantiles(
     per_octave: int = 64,
 ) -> DataFrame:
     """Exact quantiles per group: for each p, the smallest usable value v with at
-    least p*n values at or below v. Each quantile is an observed value.
+    least p*n values at or below v. Each quantile is an observed value; p = 0
+    gives the minimum.
 
     Values are counted per (group, value) and per (group, slab). The slab
     totals (few per group) locate, for every p, the slab holding the
@@ -116,8 +125,8 @@ def exact_quantiles(
         "__total",
         F.explode(F.array(*[
             F.when(
-                (F.col("__cum") >= F.lit(float(probs[k])) * F.col("__total"))
-                & (F.col("__cum") - F.col("__slab_n") < F.lit(float(probs[k])) * F.col("__total")),
+                (F.col("__cum") >= rank_of(probs[k], F.col("__total")))
+                & (F.col("__cum") - F.col("__slab_n") < rank_of(probs[k], F.col("__total"))),
                 F.lit(i),
             )
             for i, k in enumerate(names)
@@ -126,8 +135,8 @@ def exact_quantiles(
     inside = join_on_keys(counts, targets, by + ["__slab"])
     run = Window.partitionBy(*by, "__q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("__at", F.col("__before") + F.sum("n").over(run))
-    p_of = F.element_at(F.array(*[F.lit(float(probs[k])) for k in names]), F.col("__q") + 1)
-    picked = inside.where(F.col("__at") >= p_of * F.col("__total")).groupBy(*by, "__q").agg(
+    rank = F.element_at(F.array(*[rank_of(probs[k], F.col("__total")) for k in names]), F.col("__q") + 1)
+    picked = inside.where(F.col("__at") >= rank).groupBy(*by, "__q").agg(
         F.min(value).alias("__v"), F.max("__total").alias("n")
     )
     return picked.groupBy(*by).agg(
@@ -220,7 +229,7 @@ def outlier_rows(
     """
     f = fence_table if fence_table is not None else quantile_fences(df, value, by, **kw)
     f = f.select(*by, "lower", "upper")
-    rows = join_on_keys(df.where(usable(value)), f, list(by))
+    rows = join_on_keys(df.where(usable(value)), f, list(by), spread=SPREAD)
     x = F.col(value)
     return rows.where((x < F.col("lower")) | (x > F.col("upper")))
 
@@ -230,20 +239,21 @@ def outlier_report(
 ) -> DataFrame:
     """Per group: n, the quantiles, the fences and the number of outlying values.
 
-    One pass over the rows joined to their group's fences; every group with
-    fences has at least one usable value, so no group is lost.
+    Works on the counts of (group, value), so a group with very many rows is
+    spread over tasks by value. Every group with fences has a usable value, so no
+    group is lost.
     """
     by = list(by)
     f = fence_table if fence_table is not None else quantile_fences(df, value, by, **kw)
     extra = [c for c in f.columns if c not in by and c not in ("n", "lower", "upper")]
     x = F.col(value)
-    rows = join_on_keys(df.where(usable(value)).select(*by, value), f.drop("n"), by)
-    return rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+    counts = df.where(usable(value)).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__m"))
+    return join_on_keys(counts, f.drop("n"), by).groupBy(*by).agg(
+        F.sum("__m").alias("n"),
         *[F.max(c).alias(c) for c in extra],
         F.max("lower").alias("lower"),
         F.max("upper").alias("upper"),
-        F.count_if((x < F.col("lower")) | (x > F.col("upper"))).cast("long").alias("outliers"),
+        F.sum(F.when((x < F.col("lower")) | (x > F.col("upper")), F.col("__m")).otherwise(0)).alias("outliers"),
     )
 
 
@@ -257,7 +267,10 @@ def histogram(df: DataFrame, value: str, k: int = 10, by: Sequence[str] = ()) ->
     """
     by = list(by)
     x = F.col(value).cast("double")
-    finite = df.where(usable(value) & (F.abs(x) != float("inf"))).select(*by, x.alias("__x"))
+    finite = (
+        df.where(usable(value) & (F.abs(x) != float("inf")))
+        .groupBy(*by, x.alias("__x")).agg(F.count(F.lit(1)).alias("__m"))
+    )
     stats = (
         finite.groupBy(*by)
         .agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
@@ -266,12 +279,13 @@ def histogram(df: DataFrame, value: str, k: int = 10, by: Sequence[str] = ()) ->
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(k))
     binned = join_on_keys(finite, stats, by).select(
         *by,
+        "__m",
         F.when(F.col("__hi") == F.col("__lo"), F.lit(0))
         .otherwise(F.least(F.floor((F.col("__x") - F.col("__lo")) / width), F.lit(k - 1)))
         .cast("int")
         .alias("bin"),
     )
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*by, "bin").agg(F.sum("__m").alias("count"))
     last = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(F.lit(k - 1))
     bins = stats.select(*by, "__lo", "__hi", F.explode(F.sequence(F.lit(0), last)).alias("bin"))
     out = join_on_keys(bins, counts, by + ["bin"], "left")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.columns import join_on_keys, usable
+from statframe.functions.columns import SPREAD, join_on_keys, usable
 
 
 def equal_width_bucket(x, lo, hi, k: int):
@@ -39,7 +39,7 @@ def bucketize(
     bounds = df.where(usable(value)).groupBy(*by).agg(
         F.min(x).alias("__lo"), F.max(x).alias("__hi")
     )
-    rows = join_on_keys(df, bounds, by)
+    rows = join_on_keys(df, bounds, by, spread=SPREAD)
     idx = F.when(usable(value), equal_width_bucket(x, F.col("__lo"), F.col("__hi"), k))
     return rows.withColumn(out, idx.cast("double")).drop("__lo", "__hi")
 
@@ -53,7 +53,7 @@ def with_zscore(
     x = F.when(usable(value), F.col(value).cast("double"))
     sd = F.stddev_samp(x) if ddof == 1 else F.stddev_pop(x)
     moments = df.groupBy(*by).agg(F.avg(x).alias("__mean"), sd.alias("__sd"))
-    rows = join_on_keys(df, moments, by)
+    rows = join_on_keys(df, moments, by, spread=SPREAD)
     z = F.try_divide(x - F.col("__mean"), F.col("__sd"))
     return rows.withColumn(out, z).drop("__mean", "__sd")
 

@@ -59,7 +59,8 @@ def chi_square_independence(
 ) -> DataFrame:
     """Pearson's chi-squared test of independence per group, without Yates
     correction. Rows and columns whose totals are 0 are dropped before
-    counting degrees of freedom.
+    counting degrees of freedom. A group without any count has n = 0 and
+    p_value 1; negative counts raise an error.
 
     Returns by..., rows (r), columns (c), n, statistic, dof, p_value, reject,
     cells (r*c) and min_observed (absent cells count as 0).
@@ -68,32 +69,33 @@ def chi_square_independence(
     if cells.schema[observed].dataType.typeName() not in ("long", "integer", "short", "byte"):
         raise ValueError("observed counts must be integers")
     # Cells are summed once; every marginal is a window over that small table,
-    # so the input is scanned a single time.
-    o = (
-        cells.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
-        .groupBy(*by, row_key, col_key)
-        .agg(F.sum(observed).alias("__o"))
-    )
+    # so the input is scanned a single time. Cells that don't count stay, so that
+    # their group does too.
+    checked = F.when(F.col(observed) < 0, F.raise_error(F.lit("observed counts must not be negative")).cast("long"))
+    o = cells.groupBy(*by, row_key, col_key).agg(F.sum(checked.otherwise(F.col(observed))).alias("__o"))
+    o = o.withColumn("__o", F.when(F.col(row_key).isNotNull() & F.col(col_key).isNotNull(), F.col("__o")))
     o = o.withColumns({
         "__R": F.sum("__o").over(Window.partitionBy(*by, row_key)),
         "__C": F.sum("__o").over(Window.partitionBy(*by, col_key)),
-    }).where((F.col("__R") > 0) & (F.col("__C") > 0))
+    })
+    counts = (F.col("__R") > 0) & (F.col("__C") > 0) & F.col("__o").isNotNull()
+    o = o.withColumns({c: F.when(counts, F.col(c)) for c in (row_key, col_key, "__o")})
     group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
     o = o.withColumn("__n", F.sum("__o").over(group))
-    e = F.col("__R").cast("double") * F.col("__C") / F.col("__n")
+    e = F.when(F.col("__o").isNotNull(), F.col("__R").cast("double") * F.col("__C") / F.col("__n"))
     res = o.groupBy(*by).agg(
         F.count_distinct(row_key).alias("rows"),
         F.count_distinct(col_key).alias("columns"),
-        F.max("__n").alias("n"),
-        F.sum((F.col("__o") - e) * (F.col("__o") - e) / e).alias("__terms"),
-        F.sum(e).alias("__expected"),
-        F.count(F.lit(1)).alias("__present"),
+        F.coalesce(F.max("__n"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum((F.col("__o") - e) * (F.col("__o") - e) / e), F.lit(0.0)).alias("__terms"),
+        F.coalesce(F.sum(e), F.lit(0.0)).alias("__expected"),
+        F.count("__o").alias("__present"),
         F.min("__o").alias("__min_present"),
     )
     stat = F.greatest(
         F.col("__terms") + (F.col("n").cast("double") - F.col("__expected")), F.lit(0.0)
     )
-    dof = ((F.col("rows") - 1) * (F.col("columns") - 1)).cast("int")
+    dof = (F.greatest(F.lit(0), F.col("rows") - 1) * F.greatest(F.lit(0), F.col("columns") - 1)).cast("int")
     res = res.select(
         *by,
         F.col("rows").cast("int").alias("rows"),
@@ -131,7 +133,9 @@ def chi_square_goodness_of_fit(
     """Test observed category counts against expected shares.
 
     Shares are divided by their sum. Categories missing from ``observed``
-    count 0; observed categories with no expected share are ignored.
+    count 0; observed categories with no expected share are ignored. A category
+    of share 0 counts only if it was observed: then the statistic is infinite and
+    p_value 0. Without observations the statistic is 0 and p_value 1.
     Returns one row: categories, n, statistic, dof, p_value, reject.
     """
     obs = observed.groupBy(category).agg(F.sum(count).alias("__o"))
@@ -142,15 +146,17 @@ def chi_square_goodness_of_fit(
     )
     totals = cells.agg(F.sum("__o").alias("__n"))
     cells = join_on_keys(join_on_keys(cells, total_share, []), totals, [])
-    e = F.col("__n") * F.col("__share") / F.col("__share_total")
+    e = F.col("__n") * F.try_divide(F.col("__share"), F.col("__share_total"))
+    term = F.when(e > 0, (F.col("__o") - e) * F.try_divide(F.col("__o") - e, e)).when(
+        F.col("__o") > 0, F.lit(float("inf"))).otherwise(0.0)
     res = cells.agg(
-        F.count(F.lit(1)).cast("int").alias("categories"),
-        F.max("__n").cast("long").alias("n"),
-        F.sum((F.col("__o") - e) * (F.col("__o") - e) / e).alias("statistic"),
-    ).withColumn("dof", (F.col("categories") - 1).cast("int"))
-    p = F.when((F.col("dof") == 0) | (F.col("statistic") == 0), F.lit(1.0)).otherwise(
-        chi2_tail(F.col("statistic"), F.col("dof"))
-    )
+        F.count_if((F.col("__share") > 0) | (F.col("__o") > 0)).cast("int").alias("categories"),
+        F.coalesce(F.max("__n"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce(F.sum(term), F.lit(0.0)).alias("statistic"),
+    ).withColumn("dof", F.greatest(F.lit(0), F.col("categories") - 1).cast("int"))
+    p = F.when(F.col("statistic") == float("inf"), F.lit(0.0)).when(
+        (F.col("dof") == 0) | (F.col("statistic") == 0), F.lit(1.0)
+    ).otherwise(chi2_tail(F.col("statistic"), F.col("dof")))
     return res.withColumn("p_value", p).withColumn("reject", F.col("p_value") < F.lit(alpha))
 
 

@@ -1,8 +1,7 @@
 """Streaming jobs over the store ledger and the receipt feed.
 
-Sources are folders of Parquet files read as streams; each job names the
-table by file name (``<table>.parquet`` or ``<table>*.parquet`` parts), so
-new files dropped into the folder are picked up by the next run.
+A source is the table ``<table>.parquet`` of a data folder, a single file or a
+folder of part files; new files in that folder are picked up by the next run.
 
 Sinks are exactly-once:
 
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from statframe.functions.columns import usable
 from statframe.session import work_dir
 from statframe.sources.ledger import type_store_rows
+from statframe.sources.tables import table_path
 
 
 def _location(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
@@ -40,15 +40,31 @@ def _location(spark: SparkSession, job: str, source_dir: str, out_dir: str | Non
 
 
 def read_stream(
-    spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet``) in ``source_dir``."""
-    glob = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream one table of ``source_dir``.
+
+    A table stored as a folder streams its part files, one stored as a file
+    only that file. With ``pattern`` (such as ``receipts_*.parquet``) all files
+    of ``source_dir`` with such names are the table.
+    """
+    path = table_path(source_dir, table)
+    if pattern is None and _is_folder(spark, path):
+        reader, source = spark.readStream.schema(spark.read.parquet(path).schema), path
+    else:
+        names, source = pattern or f"{table}.parquet", source_dir
+        schema = spark.read.option("pathGlobFilter", names).parquet(source).schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", names)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(at) and files.getFileStatus(at).isDirectory()
 
 
 def _run(writer, wait: bool = True):
@@ -120,32 +136,19 @@ def sales_value_counts_stream(
     return latest_snapshot(spark, f"{loc}/table").select("Sales", "Sales_distCount")
 
 
-def _unique_receipts(spark, data_dir, files_per_batch, resend_horizon=None):
-    """Receipts with re-sent copies dropped by id.
-
-    By default every id ever seen is remembered. With ``resend_horizon`` (an
-    interval such as "45 days") ids are remembered only within a watermark on
-    the till time, which bounds the state; receipts whose till time is older
-    than the watermark are then dropped, so the horizon must cover the longest
-    delivery delay.
-    """
-    r = read_stream(spark, data_dir, "receipts", files_per_batch)
-    if resend_horizon:
-        # Watermarks need a zoned timestamp; only relative times matter here.
-        r = r.withColumn("__event", F.col("ts").cast("timestamp"))
-        r = r.withWatermark("__event", resend_horizon).dropDuplicatesWithinWatermark(["id"])
-        return r.drop("__event")
-    return r.dropDuplicates(["id"])
+def _unique_receipts(spark, data_dir, files_per_batch):
+    """Receipts with re-sent copies dropped by id; every id ever seen is remembered."""
+    return read_stream(spark, data_dir, "receipts", files_per_batch).dropDuplicates(["id"])
 
 
 def receipt_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    files_per_batch: int | None = None, resend_horizon: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running per-store count, total, mean, min and max of receipt values,
     re-sent receipts counted once."""
     loc = _location(spark, "receipt_summary", data_dir, out_dir)
-    r = _unique_receipts(spark, data_dir, files_per_batch, resend_horizon)
+    r = _unique_receipts(spark, data_dir, files_per_batch)
     x = F.when(usable("values"), F.col("values"))
     agg = r.groupBy("store").agg(
         F.count(x).alias("n"),
@@ -160,12 +163,12 @@ def receipt_summary_stream(
 
 def receipt_daily_totals_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    files_per_batch: int | None = None, resend_horizon: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Per store and till day: receipts, usable values and their total. Late
     receipts count in the day of their till time; none is dropped."""
     loc = _location(spark, "receipt_daily_totals", data_dir, out_dir)
-    r = _unique_receipts(spark, data_dir, files_per_batch, resend_horizon)
+    r = _unique_receipts(spark, data_dir, files_per_batch)
     x = F.when(usable("values"), F.col("values"))
     agg = r.groupBy("store", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("receipts"),
@@ -178,12 +181,12 @@ def receipt_daily_totals_stream(
 
 def receipt_quartiles_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    files_per_batch: int | None = None, accuracy: int = 10000, resend_horizon: str | None = None,
+    files_per_batch: int | None = None, accuracy: int = 10000,
 ) -> DataFrame:
     """Approximate per-store quartiles of receipt values (rank error at most
     n/accuracy), maintained over the receipt stream."""
     loc = _location(spark, "receipt_quartiles", data_dir, out_dir)
-    r = _unique_receipts(spark, data_dir, files_per_batch, resend_horizon)
+    r = _unique_receipts(spark, data_dir, files_per_batch)
     x = F.when(usable("values"), F.col("values"))
     agg = r.groupBy("store").agg(
         F.count(x).alias("n"),
