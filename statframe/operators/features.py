@@ -44,6 +44,20 @@ def bucketize(
     return rows.withColumn(out, idx.cast("double")).drop("__lo", "__hi")
 
 
+def split_bucket(x: Column, splits: Sequence[float]) -> Column:
+    """0-based index of the range between neighbouring ``splits`` that holds ``x``.
+
+    A range includes its lower split, the last one both. Values outside, NaN and
+    null give null.
+    """
+    if len(splits) < 2 or any(a >= b for a, b in zip(splits, splits[1:])):
+        raise ValueError("splits must be two or more strictly increasing numbers")
+    index = F.when(x == splits[-1], len(splits) - 2)
+    for i, (low, high) in enumerate(zip(splits, splits[1:])):
+        index = index.when((x >= low) & (x < high), i)
+    return index
+
+
 def with_zscore(
     df: DataFrame, value: str, out: str = "z", by: Sequence[str] = (), ddof: int = 1
 ) -> DataFrame:

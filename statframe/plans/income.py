@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.columns import decimal_to_double
+from statframe.functions.columns import decimal_to_double, join_on_keys
 from statframe.operators import distribution as dist
 from statframe.operators import features as feat
 from statframe.operators import inference as inf
@@ -20,6 +20,8 @@ from statframe.sources.tables import read_table
 
 GENDERS = {"Male": "Male", "Female": "Female"}
 BUCKETS = 6
+# Limits of the income bands, in whole currency units.
+BANDS = (0, 10_000, 20_000, 30_000, 50_000, 100_000, 1_000_000)
 
 
 def income_rows(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -96,3 +98,29 @@ def age_range_goodness_of_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("variable") == "age_range"
     ).select("category", "share")
     return inf.chi_square_goodness_of_fit(observed, expected)
+
+
+def income_band_gender_test(
+    spark: SparkSession, data_dir: str, splits: Sequence[float] = BANDS
+) -> DataFrame:
+    """Men and women per income band with the counts expected if gender did not
+    matter, and the test of independence over all bands in every row. Chosen
+    limits keep a few extreme incomes from deciding the bands."""
+    rows = income_rows(spark, data_dir).withColumn("band", feat.split_bucket(F.col("income"), splits))
+    cells = inf.contingency_table(rows.where(F.col("band").isNotNull()), "band", GENDERS, col_key="gender")
+    test = inf.chi_square_independence(cells, "band", "gender").select("statistic", "dof", "p_value", "reject")
+    bands = spark.createDataFrame(
+        [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(splits, splits[1:]))], "band int, low double, high double")
+    counts = cells.groupBy("band").agg(*[
+        F.sum(F.when(F.col("gender") == g, F.col("observed"))).alias(g.lower()) for g in GENDERS])
+    table = bands.join(counts, "band", "left").withColumns(
+        {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("male", "female")})
+    sums = table.agg(F.sum("male").alias("__m"), F.sum("female").alias("__f"))
+    table = join_on_keys(join_on_keys(table, sums, []), test, [])
+    both = (F.col("male") + F.col("female")).cast("double")
+    return table.select(
+        "band", "low", "high", "male", "female",
+        F.try_divide(both * F.col("__m"), F.col("__m") + F.col("__f")).alias("expected_male"),
+        F.try_divide(both * F.col("__f"), F.col("__m") + F.col("__f")).alias("expected_female"),
+        "statistic", "dof", "p_value", "reject",
+    )

@@ -7,9 +7,10 @@ gaps on the second.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statframe.functions.columns import usable
 from statframe.operators import association as assoc
 from statframe.sources.tables import read_table
 
@@ -96,3 +97,25 @@ def ticker_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select(
         F.col("item_a").alias("ticker_a"), F.col("item_b").alias("ticker_b"), "pairs", "pearson"
     )
+
+
+def ticker_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: number, mean, volatility and least of its daily returns, the
+    deepest fall from an earlier peak, and the correlation with the market, which
+    is the mean return of all tickers on a date."""
+    prices = (
+        read_table(spark, data_dir, "quotes", ["Ticker", "Date", "AdjClose"])
+        .where(usable("AdjClose") & (F.col("AdjClose") > 0)).dropDuplicates(["Ticker", "Date"])
+    )
+    series = Window.partitionBy("Ticker").orderBy("Date")
+    price = F.col("AdjClose")
+    moves = prices.select(
+        "Ticker", "Date", (price / F.lag(price).over(series) - 1).alias("r"),
+        (price / F.max(price).over(series) - 1).alias("fall"))
+    market = moves.groupBy("Date").agg(F.avg("r").alias("m"))
+    m = F.when(F.col("r").isNotNull(), F.col("m"))
+    moving = (F.min("r") < F.max("r")) & (F.min(m) < F.max(m))
+    return moves.join(market, "Date").groupBy("Ticker").agg(
+        F.count("r").alias("returns"), F.avg("r").alias("mean_return"), F.stddev_samp("r").alias("volatility"),
+        F.min("r").alias("worst_return"), F.min("fall").alias("max_drawdown"),
+        F.when(moving, F.try_divide(F.covar_pop("r", m), F.stddev_pop("r") * F.stddev_pop(m))).alias("market_correlation"))

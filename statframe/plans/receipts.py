@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.columns import join_on_keys, usable
@@ -268,25 +268,36 @@ def receipt_store_pair_correlation(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def receipt_hour_profile_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store and hour of the till time: receipts, usable values, their total
-    and the hour's share of the store's total value, to compare trading
-    patterns between stores."""
+def _store_pattern(spark: SparkSession, data_dir: str, name: str, part: Column) -> DataFrame:
+    """Receipts, usable values, their total and its share of the store's, per store
+    and ``part`` of the till time."""
     r = unique_receipts(spark, data_dir, ["store", "ts", "values"])
     x = F.when(usable("values"), F.col("values"))
-    hours = r.groupBy("store", F.hour("ts").alias("hour")).agg(
+    parts = r.groupBy("store", part.cast("int").alias(name)).agg(
         F.count(F.lit(1)).alias("receipts"),
         F.count(x).alias("n"),
         F.coalesce(F.sum(x), F.lit(0.0)).alias("total"),
     )
-    stores = hours.groupBy("store").agg(F.sum("total").alias("__store_total"))
-    out = join_on_keys(hours, stores, BY_STORE)
-    return out.select(
-        "store", "hour", "receipts", "n", "total",
+    stores = parts.groupBy("store").agg(F.sum("total").alias("__store_total"))
+    return join_on_keys(parts, stores, BY_STORE).select(
+        "store", name, "receipts", "n", "total",
         F.try_divide(F.col("total"), F.col("__store_total")).alias("share"),
     )
 
 
+def receipt_hour_profile_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and hour of the till time: receipts, usable values, their total
+    and the hour's share of the store's total value, to compare trading
+    patterns between stores."""
+    return _store_pattern(spark, data_dir, "hour", F.hour("ts"))
+
+
+def receipt_weekday_share_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and weekday of the till time (1 = Monday): receipts and the
+    weekday's share of the store's total value, to compare weekly patterns."""
+    return _store_pattern(spark, data_dir, "weekday", F.weekday("ts") + 1)
+
+
 def receipt_weekday_goodness_of_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-squared goodness of fit of receipt counts by weekday of the till time
     (1 = Monday .. 7 = Sunday) against the expected weekday shares."""
