@@ -1,8 +1,8 @@
 """Feature transforms: equal-width bucketing, z-scores, vectors and scaling.
 
 Group moments and bounds are small aggregates attached to the rows by a
-null-safe join on the group keys (or, without keys, as scalar subqueries),
-so the rows themselves are never sorted or shuffled by group.
+null-safe join on the group keys (or, without keys, as scalar subqueries).
+Where that join shuffles rows, those of one group spread over several tasks.
 """
 
 from __future__ import annotations
