@@ -11,6 +11,11 @@ from .components import connected_components
 from .storage import stored
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two sets share at least ``percent`` of their union."""
     na, nb = F.size(a), F.size(b)
@@ -19,13 +24,16 @@ def similar(a: Column, b: Column, percent: int) -> Column:
     return fits & (100 * both >= percent * (na + nb - both))
 
 
-def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                   as_set: Callable[[Column], Column] | None = None) -> DataFrame:
     """(node, component) for all nodes linked by sets that share at least
     ``percent`` of their union.
 
     ``met`` lists the buckets (``bucket``, ``node``) that bring candidates
     together, and ``sets_of`` fetches the sets (``node``, ``shingles``) of the
-    nodes that share a bucket. In a bucket, every node is checked against the one
+    nodes that share a bucket. Where a set is much larger than what it is made
+    from, ``shingles`` holds the latter, and ``as_set`` turns it into the set at the
+    comparison. In a bucket, every node is checked against the one
     that meets most others. Nodes that remain apart are then checked against all
     others in their bucket inside the join, so only true links leave it.
     """
@@ -42,9 +50,10 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
 
     sets = stored(sets_of(degree.select("node")), "shingles")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    alike = similar(F.col("shingles"), F.col("hub_shingles"), percent) if as_set is None else with_value(
+        as_set(F.col("shingles")), lambda a: with_value(as_set(F.col("hub_shingles")), lambda b: similar(a, b, percent)))
     links = stored(
-        spokes.join(sets, "node").join(hub_sets, "hub")
-        .where(similar(F.col("shingles"), F.col("hub_shingles"), percent))
+        spokes.join(sets, "node").join(hub_sets, "hub").where(alike)
         .select(F.col("node").alias("a"), F.col("hub").alias("b")), "links")
     groups = connected_components(links)
 
@@ -58,6 +67,8 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
         .where("least != most").select("bucket", "main")
     )
     apart = placed.join(mixed, "bucket").join(sets, "node")
+    if as_set is not None:
+        apart = apart.withColumn("shingles", as_set(F.col("shingles")))
     few = apart.where("component != main").select(
         "bucket", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "shingles")])
     more = (

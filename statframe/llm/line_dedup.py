@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .grouping import similar_groups
+from .grouping import similar_groups, with_value
 from .storage import stored
 
 SHINGLE_CHARS = 10
+CHAR_BYTES = 4
 BUCKETS, RUN = 16, 3
 WORD = r"[^\x20\x09-\x0D]"
 
@@ -16,9 +17,13 @@ WORD = r"[^\x20\x09-\x0D]"
 def shingle_hashes(line: Column) -> Column:
     """The distinct ten-character shingles of a line as sorted 64-bit hashes; a
     shorter line is its own only shingle."""
-    windows = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
-    return F.when(F.length(line) < SHINGLE_CHARS, F.array(F.xxhash64(line))).otherwise(F.sort_array(
-        F.array_distinct(F.transform(windows, lambda s: F.xxhash64(s)))))
+    size = SHINGLE_CHARS * CHAR_BYTES
+
+    def hashes(wide: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(wide) - size + 1), F.lit(CHAR_BYTES))
+        return F.transform(begins, lambda at: F.xxhash64(F.substring(wide, at, size)))
+
+    return F.sort_array(F.array_distinct(with_value(F.encode(line, "UTF-32"), hashes)))
 
 
 def band_keys(hashes: Column) -> Column:
@@ -27,18 +32,23 @@ def band_keys(hashes: Column) -> Column:
 
     This is one-permutation MinHash in bands of three rows. Lines that share 75 %
     of their shingles agree on a band with a chance of 0.42, so a long line
-    misses its like in all 16 bands less than twice in 10,000.
+    misses its like in all 16 bands less than twice in 10,000. A binary search
+    finds where each sixteenth begins.
     """
-    part = F.shiftrightunsigned
+    def keys(order: Column, steps: Column) -> Column:
+        def key(part: Column) -> Column:
+            least = F.shiftleft(part.cast("long"), 60)
+            first = F.reduce(steps, F.lit(0), lambda at, step: F.when(
+                F.get(order, at + step - 1) < least, at + step).otherwise(at))
+            return with_value(first, lambda at: F.when(F.shiftright(F.get(order, at), 60) == part, F.xxhash64(
+                part, *[F.get(order, (at + k) % F.size(order)) for k in range(RUN)])))
 
-    def keys(order: Column) -> Column:
-        return F.filter(
-            F.transform(order, lambda h, i: F.when(
-                (i == 0) | (part(h, 60) != part(F.get(order, i - 1), 60)),
-                F.xxhash64(part(h, 60), h, *[F.get(order, (i + k) % F.size(order)) for k in range(1, RUN)]))),
-            lambda key: key.isNotNull())
+        parts = F.array(*[F.lit(part) for part in range(-BUCKETS // 2, BUCKETS // 2)])
+        return F.filter(F.transform(parts, key), lambda found: found.isNotNull())
 
-    return F.transform(F.array(hashes), keys)[0]
+    halves = F.array(*[F.lit(1 << k) for k in reversed(range(31))])
+    return with_value(hashes, lambda order: with_value(
+        F.filter(halves, lambda step: step <= F.size(order)), lambda steps: keys(order, steps)))
 
 
 def _lines(docs: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -58,22 +68,22 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", p
     stays. An empty table gives an empty result.
     """
     keys = {"key_a": F.xxhash64("line"), "key_b": F.xxhash64(F.lit(1), "line")}
-    rows = stored(
-        _lines(docs, id_col, text).select(
-            "doc", "line_no", F.monotonically_increasing_id().alias("row"), F.length("line").alias("n_chars"),
-            *[c.alias(k) for k, c in keys.items()], band_keys(shingle_hashes(F.col("line"))).alias("bands")), "lines")
-    first = F.min(F.struct(F.col("doc").isNull().alias("unknown"), "doc", "line_no", "row"))
-    nodes = stored(rows.groupBy(*keys).agg(F.min("row").alias("node"), first.alias("first")), "nodes")
-    met = rows.join(nodes.select("node"), [rows.row == F.col("node")]).select("node", F.explode("bands").alias("bucket"))
-
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        own = wanted.join(nodes, "node").select("node", *keys)
-        lines = _lines(docs, id_col, text).select("line", *[c.alias(k) for k, c in keys.items()])
-        return lines.join(own, list(keys)).groupBy("node").agg(F.any_value("line").alias("line")).select(
-            "node", shingle_hashes(F.col("line")).alias("shingles"))
-
-    groups = similar_groups(met, sets_of, percent)
-    joined = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lines = _lines(docs, id_col, text).select("*", *[c.alias(k) for k, c in keys.items()])
+    rows = stored(lines.select(
+        "doc", "line_no", F.monotonically_increasing_id().alias("row"), F.length("line").alias("n_chars"), *keys), "lines")
+    texts = lines.groupBy(*keys).agg(F.any_value("line").alias("line"))
+    nodes = stored(texts.select(
+        F.monotonically_increasing_id().alias("node"), *keys, "line",
+        band_keys(shingle_hashes(F.col("line"))).alias("bands")), "line-texts")
+
+    groups = similar_groups(
+        nodes.select("node", F.explode("bands").alias("bucket")),
+        lambda wanted: nodes.join(wanted, "node").select("node", F.col("line").alias("shingles")),
+        percent, shingle_hashes)
+    first = F.min(F.struct(F.col("doc").isNull().alias("unknown"), "doc", "line_no", "row")).alias("first")
+    joined = (
+        rows.groupBy(*keys).agg(first).join(nodes.select("node", *keys), list(keys)).join(groups, "node", "left")
+        .withColumn("component", F.coalesce("component", "node")))
     least = joined.groupBy("component").agg(F.min("first").alias("first"))
     named = joined.drop("first").join(least, "component").select(*keys, "first")
     return rows.join(named, list(keys)).select(
