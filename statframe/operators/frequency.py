@@ -18,35 +18,38 @@ from statframe.functions.columns import join_on_keys
 
 
 def value_counts(
-    df: DataFrame, value: str, out: str | None = None, by: Sequence[str] = ()
+    df: DataFrame, value: str, out: str | None = None, by: Sequence[str] = (), keep_nulls: bool = True
 ) -> DataFrame:
-    """Frequency of every value, null being a value of its own. Unsorted."""
+    """Frequency of every value, unsorted. Null is a value of its own, or left out
+    without ``keep_nulls``."""
     out = out or f"{value}_distCount"
+    if not keep_nulls:
+        df = df.where(F.col(value).isNotNull())
     return df.groupBy(*by, value).agg(F.count(F.lit(1)).alias(out))
 
 
-def with_value_count(df: DataFrame, value: str, out: str | None = None) -> DataFrame:
+def with_value_count(df: DataFrame, value: str, out: str | None = None, keep_nulls: bool = False) -> DataFrame:
     """Attach to each row the number of rows sharing its value.
 
-    Rows whose value is null are left out (the equi-join cannot match them).
+    Rows whose value is null are left out, or share one count with ``keep_nulls``.
     The join is keyed by value; a very frequent value is split by adaptive
     execution's skew handling rather than landing in one task.
     """
     out = out or f"{value}_distCount"
-    counts = value_counts(df.where(F.col(value).isNotNull()), value, "__n")
-    joined = df.join(counts, on=value, how="inner")
+    counts = value_counts(df, value, "__n", keep_nulls=keep_nulls)
+    joined = join_on_keys(df, counts, [value]) if keep_nulls else df.join(counts, on=value, how="inner")
     return joined.select(*df.columns, F.col("__n").alias(out))
 
 
-def with_pmf(df: DataFrame, value: str, out: str | None = None) -> DataFrame:
+def with_pmf(df: DataFrame, value: str, out: str | None = None, keep_nulls: bool = False) -> DataFrame:
     """Attach the probability mass of each row's value: its count over all rows.
 
     The denominator counts every row, null values included, while rows with a
-    null value are left out, so masses can sum to less than one.
+    null value are left out unless ``keep_nulls``, so masses can sum to less than one.
     """
     out = out or f"{value}_pmf"
     total = df.agg(F.count(F.lit(1)).alias("__total"))
-    counted = with_value_count(df, value, "__n")
+    counted = with_value_count(df, value, "__n", keep_nulls)
     counted = join_on_keys(counted, total, [])
     return counted.select(
         *df.columns, (F.col("__n").cast("double") / F.col("__total")).alias(out)

@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from statframe.sources.ledger import LEDGER_COLUMNS, drop_header_rows
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType):
+def _csv_reader(spark: SparkSession, schema: T.StructType, line_breaks: bool = True):
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -28,16 +28,24 @@ def _csv_reader(spark: SparkSession, schema: T.StructType):
 
 
 def read_delimited(
-    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = LEDGER_COLUMNS
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    columns: Sequence[str] = LEDGER_COLUMNS,
+    drop_repeated_header: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read comma-separated text with a header into all-text named columns.
 
     Fields map to columns by position. Every line equal to the header is
-    dropped, wherever it stands (concatenated exports repeat it).
+    dropped, wherever it stands (concatenated exports repeat it), unless
+    ``drop_repeated_header`` is false: then only a file's first line is.
+
+    Quoted fields may hold line breaks, which takes one task per file. Without
+    such fields, ``line_breaks=False`` lets Spark split large files over tasks.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    df = _csv_reader(spark, schema).csv(paths if isinstance(paths, str) else list(paths))
-    return drop_header_rows(df, list(columns))
+    df = _csv_reader(spark, schema, line_breaks).csv(paths if isinstance(paths, str) else list(paths))
+    return drop_header_rows(df, list(columns)) if drop_repeated_header else df
 
 
 def read_csv(
