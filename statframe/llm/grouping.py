@@ -63,7 +63,7 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
         .select("bucket", "node", F.coalesce("component", "node").alias("component"), "n_alike"), "placed")
     mixed = (
         placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                     F.max_by("component", "n_alike").alias("main"))
+                                     F.max_by("component", F.coalesce("n_alike", F.lit(1))).alias("main"))
         .where("least != most").select("bucket", "main")
     )
     apart = placed.join(mixed, "bucket").join(sets, "node")
@@ -71,9 +71,11 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
         apart = apart.withColumn("shingles", as_set(F.col("shingles")))
     few = apart.where("component != main").select(
         "bucket", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "shingles")])
+    once = (F.col("component") == F.col("main")) | (F.col("node") < F.col("node_2"))
     more = (
         apart.join(few, "bucket")
-        .where((F.col("component") != F.col("component_2")) & similar(F.col("shingles"), F.col("shingles_2"), percent))
+        .where((F.col("component") != F.col("component_2")) & once
+               & similar(F.col("shingles"), F.col("shingles_2"), percent))
         .select(F.col("node").alias("a"), F.col("node_2").alias("b"))
     )
     more = stored(more, "links")

@@ -18,6 +18,7 @@ from statframe.llm import (
     superminhash,
 )
 from statframe.llm.components import connected_components
+from statframe.llm.grouping import similar_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -96,6 +97,14 @@ def test_near_duplicates_match_all_pairs(spark, docs, corpus):
     assert near_dedup.near_duplicates(empty(spark)).count() == 0
 
 
+def test_groups_in_buckets_whose_hub_is_like_no_other(spark):
+    sets = {1: range(0, 8), 2: range(4, 12), 3: range(4, 13), 4: range(20, 28)}
+    table = spark.createDataFrame([(n, list(s)) for n, s in sets.items()], "node long, shingles array<long>")
+    met = spark.createDataFrame([(9, n) for n in sets], "bucket long, node long")
+    found = similar_groups(met, lambda wanted: table.join(wanted, "node"), 75)
+    assert {r.node: r.component for r in found.collect()} == {2: 2, 3: 2}
+
+
 def test_superminhash_estimates_similarity():
     rng = np.random.default_rng(1)
     errors = []
