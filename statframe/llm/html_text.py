@@ -29,6 +29,15 @@ BLOCKS = set(
 # An opening tag of the key ends an open element of the values, up to the nearest of the last group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = set("ul ol dl table body div article section main td th".split())
+# All that an open head can hold; anything else ends it.
+HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+# Drawings and formulas have rules of their own: a slash closes a tag, tags of BREAKS end them, elements of GATES hold HTML.
+FOREIGN = {"svg", "math"}
+GATES = set("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+BREAKS = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p "
+    "pre ruby s small span strong strike sub sup table tt u ul var".split())
+SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"']*/\Z")
 # Words of class, id and role attributes, and tags, that hint at a part of the page.
 HINTS = {
     "main": "article articlebody blog body content entry main post prose story text",
@@ -53,6 +62,7 @@ class Page:
         self.tag, self.parent, self.hints = ["html"], [-1], [0]
         self.text: list[tuple[int, int, str]] = []  # element, block, characters
         stack, block, at = [0], 0, 0
+        foreign = [False]  # whether what an element holds follows the rules of drawings and formulas
 
         def close(names: set[str], scope: set[str]) -> None:
             for depth in range(len(stack) - 1, 0, -1):
@@ -67,6 +77,8 @@ class Page:
             found = MARKUP.search(source, at)
             begin = found.start() if found else len(source)
             if begin > at:
+                if self.tag[stack[-1]] == "head" and not source[at:begin].isspace():
+                    stack.pop()
                 self.text.append((stack[-1], block, source[at:begin]))
             if not found:
                 break
@@ -77,6 +89,10 @@ class Page:
             if found[1]:
                 close({name}, set() if name in BLOCKS else BLOCKS - {"p"})
                 continue
+            if self.tag[stack[-1]] == "head" and name not in HEAD:
+                stack.pop()
+            while name in BREAKS and foreign[stack[-1]]:
+                stack.pop()
             if name == "br":
                 self.text.append((stack[-1], block, "\n"))
             if name in VOID:
@@ -88,6 +104,10 @@ class Page:
             self.tag.append(name)
             self.parent.append(stack[-1])
             self.hints.append(self._hints(name, found[3]))
+            inside = name in FOREIGN or foreign[stack[-1]]
+            foreign.append(inside and name not in GATES)
+            if inside and found[3].endswith("/") and not SLASH_IN_VALUE.search(found[3]):
+                continue
             if name in RAW:
                 end = re.compile(rf"</{re.escape(name)}", re.I).search(source, at)
                 at = end.start() if end else len(source)

@@ -280,6 +280,21 @@ def test_page_text_of_broken_markup(spark):
     assert got == {1: "A & B\nFirst line here\ncafé bold.", 2: "", 3: "", 4: "cut off text that goes on, and on."}
 
 
+def page_text(source):
+    page = html_text.Page(source)
+    return page.main_text(boosting.log_odds(html_text.trained(), page.features()))
+
+
+@pytest.mark.parametrize("before, inside", [
+    ("<head><meta charset=utf-8><title>T</title><body>", ""), ("<head><title>T</title>", ""),
+    ("<head><title>T</title></head><body>", "<svg class='i' viewBox='0 0 1 1'/>"),
+    ("<body>", "<svg><title/><path d='M0 0'/></svg>"), ("<body>", "<svg width=1/>"), ("<body>", "<svg><g>")])
+def test_page_text_after_elements_left_open(before, inside):
+    first, second = ("<p>" + "Plain words, in a row of some length. " * 4 + "</p>" for _ in range(2))
+    text = ("Plain words, in a row of some length. " * 4).strip()
+    assert page_text(f"<html>{before}<article>{first}{inside}{second}</article>") == f"{text}\n{text}"
+
+
 def test_similar_lines_match_all_pairs(spark):
     rng = random.Random(9)
     base = [" ".join(made_up_words(rng, 25)) for _ in range(20)]
