@@ -21,7 +21,7 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements without content, without readable content, and those that begin a block of their own.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = set("script style template noscript iframe svg math textarea select option object head title".split())
+UNREAD = set("script style template noscript iframe svg textarea select option object head title".split())
 RAW = set("script style template noscript iframe textarea title".split())
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "

@@ -295,6 +295,13 @@ def test_page_text_after_elements_left_open(before, inside):
     assert page_text(f"<html>{before}<article>{first}{inside}{second}</article>") == f"{text}\n{text}"
 
 
+def test_page_text_keeps_formulas():
+    row = "<p>Plain words, in a row of some length, as long as they get.</p>"
+    formula = "<math><msup><mi>a</mi><mn>2</mn></msup><mo>=</mo><mi>b</mi></math>"
+    text = page_text(f"<body><article>{row}<p>We see that {formula} holds for all, as shown above.</p>{row}</article></body>")
+    assert text.split("\n")[1] == "We see that a2=b holds for all, as shown above."
+
+
 def test_similar_lines_match_all_pairs(spark):
     rng = random.Random(9)
     base = [" ".join(made_up_words(rng, 25)) for _ in range(20)]
