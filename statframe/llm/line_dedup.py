@@ -11,6 +11,7 @@ from .storage import stored
 SHINGLE_CHARS = 10
 CHAR_BYTES = 4
 BUCKETS, RUN = 16, 3
+SHORT = 24  # shingles up to which a line misses none of its like
 WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -51,6 +52,28 @@ def band_keys(hashes: Column) -> Column:
         F.filter(halves, lambda step: step <= F.size(order)), lambda steps: keys(order, steps)))
 
 
+def pair_keys(hashes: Column, percent: int) -> Column:
+    """Keys of which similar lines always share one: all pairs of a line's least hashes.
+
+    Of two sets that share ``percent`` (above 50) of their union, each lacks at
+    most the rest of its own size in the other. So the two least hashes they share
+    are among the least of each, as many as may be lacking and two more. A set of
+    one hash is only like itself.
+    """
+    most = (F.floor(F.size(hashes) * (100 - percent) / 100) + 2).cast("int")
+    return F.when(F.size(hashes) == 1, F.transform(hashes, lambda only: F.xxhash64(only))).otherwise(with_value(
+        F.slice(hashes, 1, most), lambda least: F.flatten(F.transform(least, lambda a, i: F.transform(
+            F.slice(least, i + 2, F.size(least)), lambda b: F.xxhash64(a, b))))))
+
+
+def line_keys(hashes: Column, percent: int) -> Column:
+    """Pair keys for lines of up to ``SHORT`` shingles and all that can be like them, band keys for longer lines."""
+    none = F.array().cast("array<bigint>")
+    return with_value(hashes, lambda order: F.concat(
+        F.when(F.size(order) > SHORT, band_keys(order)).otherwise(none),
+        F.when(F.size(order) <= SHORT * 100 // percent, pair_keys(order, percent)).otherwise(none)))
+
+
 def _lines(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     parts = F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
     return docs.select(F.col(id_col).alias("doc"), parts.alias("line_no", "line")).where(F.col("line").rlike(WORD))
@@ -74,7 +97,7 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", p
     texts = lines.groupBy(*keys).agg(F.any_value("line").alias("line"))
     nodes = stored(texts.select(
         F.monotonically_increasing_id().alias("node"), *keys, "line",
-        band_keys(shingle_hashes(F.col("line"))).alias("bands")), "line-texts")
+        line_keys(shingle_hashes(F.col("line")), percent).alias("bands")), "line-texts")
 
     groups = similar_groups(
         nodes.select("node", F.explode("bands").alias("bucket")),

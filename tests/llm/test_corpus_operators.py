@@ -302,6 +302,14 @@ def test_page_text_keeps_formulas():
     assert text.split("\n")[1] == "We see that a2=b holds for all, as shown above."
 
 
+def test_short_similar_lines_always_meet(spark):
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12 + i % 12)) for i in range(240)]
+    docs = spark.createDataFrame([(i, f"{x}\n{x}z") for i, x in enumerate(lines)], "doc_id long, text string")
+    rows = line_dedup.similar_lines(docs).collect()
+    assert {(r.doc_id, r.line_no, r.group_doc, r.group_line) for r in rows} == {(i, k, i, 0) for i in range(240) for k in (0, 1)}
+
+
 def test_similar_lines_match_all_pairs(spark):
     rng = random.Random(9)
     base = [" ".join(made_up_words(rng, 25)) for _ in range(20)]
