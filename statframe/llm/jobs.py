@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from statframe.sources.tables import read_table
 
-from . import bpe, chat, exact_dedup, html_text, language, line_dedup, mixing, near_dedup, quality, sharding
+from . import (
+    bpe, chat, exact_dedup, filter_audit, html_text, language, licenses, line_dedup, mixing, near_dedup, quality, sharding, whitening,
+)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,32 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every document with its group of equal and similar lines."""
     return line_dedup.similar_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels: those of fixed phrases (``base_labels``), and
+    with them those of whole notices (``labels``). ``score`` is 1 if a phrase stands in
+    the text, else the greatest share of a notice found in one block."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+
+    def joined(*lists: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.label") for c in lists]))), ",")
+
+    return licenses.license_notices(docs).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"), joined("phrases").alias("base_labels"),
+        joined("phrases", "notices").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+        "notices")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the eight leading principal components, each of variance 1."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents in every order they could run in."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    return filter_audit.filter_interactions(docs, labels)

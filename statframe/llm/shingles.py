@@ -1,7 +1,8 @@
 """Word and shingle hashes of whole Arrow text columns, computed with numpy.
 
 A word is a run of characters other than space and the control characters
-9 to 13; A-Z are read as a-z. All hashes are 64 bits wide.
+9 to 13, unless other bytes are named as blank; A-Z are read as a-z. All hashes
+are 64 bits wide.
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), at
 
 
-def _pieces(data: np.ndarray, ends: np.ndarray, lo: int, hi: int) -> Iterator[tuple[int, int]]:
-    """Cut the bytes into pieces of bounded size, only between texts or at white space."""
+def _pieces(data: np.ndarray, ends: np.ndarray, lo: int, hi: int, is_blank: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut the bytes into pieces of bounded size, only between texts or at blanks."""
     while lo < hi:
         cut, size = hi, PIECE_BYTES
         while lo + size < hi:
             between = ends[np.searchsorted(ends, lo + size, "right") - 1]
-            blank = np.flatnonzero(_SPACE[data[lo : lo + size]])
+            blank = np.flatnonzero(is_blank[data[lo : lo + size]])
             cut = max(int(between), lo + int(blank[-1]) + 1 if len(blank) else lo)
             if cut > lo:
                 break
@@ -51,14 +52,15 @@ def _pieces(data: np.ndarray, ends: np.ndarray, lo: int, hi: int) -> Iterator[tu
         lo = cut
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, is_blank: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word
-    (one more entry than texts)."""
+    (one more entry than texts). ``is_blank`` says for every byte value
+    whether it separates words."""
     data, at = text_bytes(texts)
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for lo, hi in _pieces(data, at, int(at[0]), int(at[-1])):
+    for lo, hi in _pieces(data, at, int(at[0]), int(at[-1]), is_blank):
         part = data[lo:hi]
-        blank = _SPACE[part]
+        blank = is_blank[part]
         first = np.ones(len(part), bool)
         first[1:] = blank[:-1]
         inner = at[np.searchsorted(at, lo) : np.searchsorted(at, hi)] - lo
@@ -90,7 +92,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarra
     counts = np.diff(at)
     rolled = words.copy()
     for k in range(1, width):
-        rolled[: len(words) - k] = mix(rolled[: len(words) - k] * _M1 + words[k:])
+        rolled[: max(0, len(words) - k)] = mix(rolled[: max(0, len(words) - k)] * _M1 + words[k:])
     sets = []
     for lo, n in zip(at[:-1].tolist(), counts.tolist()):
         if n >= width:
