@@ -60,16 +60,18 @@ def value_slab(c: str | Column, per_octave: int = 64) -> Column:
     Slabs split the number line into bins of constant relative width
     (``per_octave`` per doubling), independent of the data. Running totals
     can then be taken within a (group, slab) and shifted by the totals of
-    earlier slabs, so no single task has to order a whole large group.
+    earlier slabs, so no single task has to order a whole large group. With powers
+    of two, every slab of a finer split lies whole in one of a coarser split.
     """
     c = col_of(c).cast("double")
     mag = F.floor(F.log2(F.abs(c)) * F.lit(per_octave)).cast("long")
+    far = 2200 * per_octave  # beyond the logarithms of all doubles, both ways
     return (
-        F.when(c == float("inf"), F.lit(3_000_000_000))
-        .when(c == float("-inf"), F.lit(-3_000_000_000))
-        .when(c > 0, F.lit(2_000_000_000) + mag)
-        .when(c < 0, -mag)
-        .otherwise(F.lit(1_000_000_000))
+        F.when(c == float("inf"), F.lit(2 * far))
+        .when(c == float("-inf"), F.lit(-2 * far))
+        .when(c > 0, F.lit(far) + mag)
+        .when(c < 0, F.lit(-far) - mag)
+        .otherwise(F.lit(0))
         .cast("long")
     )
 

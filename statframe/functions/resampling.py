@@ -45,14 +45,17 @@ def poisson1_count(u: Column) -> Column:
     return expr.cast("int")
 
 
-# Counter-based draws for numpy inside tasks: a uniform from a 64-bit mix of
-# (cell key, replicate), turned into a Poisson(m) count by inverting the CDF.
-# Any single weight can be recomputed on its own, in any task.
+# Counter-based draws for numpy inside tasks: uniforms from a 64-bit mix of
+# (cell key, replicate, attempt), turned into Poisson(m) counts. Any single
+# weight can be recomputed on its own, in any task.
 
 _C1 = 0xBF58476D1CE4E5B9
 _C2 = 0x94D049BB133111EB
 _GOLDEN = 0x9E3779B97F4A7C15
 
+# Counts of up to this many rows are drawn from a table each, larger ones by rejection.
+TABLE_ROWS = 128
+
 
 def _mix64(x):
     """The splitmix64 finaliser on an array of uint64."""
@@ -66,83 +69,74 @@ def _mix64(x):
         return x ^ (x >> np.uint64(31))
 
 
-def counter_uniforms(keys, replicates):
-    """Uniforms in [0, 1) for every (key, replicate): shape (len(keys), len(replicates))."""
+def _uniforms(keys, replicates, attempt: int):
+    """Uniforms in [0, 1) from arrays of keys and replicates that broadcast together."""
     import numpy as np
 
-    k = np.asarray(keys).astype(np.int64).view(np.uint64)
-    r = np.asarray(replicates).astype(np.uint64)
     with np.errstate(over="ignore"):
-        rmix = _mix64(r * np.uint64(_GOLDEN) + np.uint64(_GOLDEN))
-        h = _mix64(k[:, None] ^ rmix[None, :])
+        turn = _mix64(replicates * np.uint64(_GOLDEN) + np.uint64(_GOLDEN) + np.uint64(attempt * _C2 % 2**64))
+        h = _mix64(keys ^ turn)
     return (h >> np.uint64(11)).astype(np.float64) * (1.0 / 2.0**53)
 
 
-def group_row_sums(labels, matrix):
-    """Sum the rows of ``matrix`` per label: (unique labels, sums)."""
+def _log_poisson(k, mean):
+    """log P(K = k) for whole k >= 0: exact factorials for small k, then Stirling's
+    series, written so that large counts do not cancel."""
     import numpy as np
 
-    order = np.argsort(labels, kind="stable")
-    sorted_labels = labels[order]
-    starts = np.flatnonzero(np.r_[True, sorted_labels[1:] != sorted_labels[:-1]])
-    return sorted_labels[starts], np.add.reduceat(matrix[order], starts, axis=0)
-
-
-class PoissonTable:
-    """Cumulative Poisson(m) tables, built on demand and cached per task."""
-
-    def __init__(self):
-        self._cache = {}
-
-    def cdf(self, m: int):
-        import numpy as np
+    table = np.array([math.lgamma(i + 1.0) for i in range(16)])
+    x = np.maximum(k, 16.0)
+    tail = 0.5 * np.log(2 * math.pi * x) + (1 / 12 - (1 / 360 - 1 / (1260 * x * x)) / (x * x)) / x
+    large = (x - mean) - x * np.log1p((x - mean) / mean) - tail
+    small = k * np.log(mean) - mean - table[np.clip(k, 0, 15).astype(np.int64)]
+    return np.where(k < 16, small, large)
 
-        t = self._cache.get(m)
-        if t is None:
-            spread = 12.0 * math.sqrt(m) + 25.0
-            lo = max(0, int(m - spread))
-            hi = int(m + spread) + 1
-            ks = np.arange(lo, hi + 1, dtype=np.float64)
-            log_m = math.log(m)
-            log_first = lo * log_m - m - math.lgamma(lo + 1.0)
-            steps = np.concatenate([[0.0], log_m - np.log(ks[1:])])
-            pmf = np.exp(log_first + np.cumsum(steps))
-            t = (lo, np.cumsum(pmf))
-            self._cache[m] = t
-        return t
 
-    def draw(self, m: int, u):
-        """Poisson(m) counts for uniforms ``u`` (any shape)."""
-        import numpy as np
+def _poisson_by_rejection(keys, means, replicates):
+    """One Poisson draw for each (key, mean, replicate), all means being 10 or more.
 
-        lo, cdf = self.cdf(int(m))
-        idx = np.searchsorted(cdf, u, side="right")
-        return lo + np.minimum(idx, len(cdf) - 1)
-
-
-def _segments(values):
-    """(value, positions) for each distinct value, by one stable sort."""
+    Transformed rejection (Hoermann, 1993): a ratio of uniforms proposes a count
+    from a hat that covers the Poisson law closely, and a second uniform accepts
+    it with the ratio of law to hat. Memory depends on the number of draws alone,
+    never on the means.
+    """
     import numpy as np
 
-    order = np.argsort(values, kind="stable")
-    sv = values[order]
-    starts = np.flatnonzero(np.r_[True, sv[1:] != sv[:-1]])
-    ends = np.r_[starts[1:], len(sv)]
-    return [(sv[a], order[a:b]) for a, b in zip(starts, ends)]
+    out = np.empty(len(keys), dtype=np.int64)
+    left, attempt = np.arange(len(keys)), 1
+    while len(left):
+        mean, key, replicate = means[left], keys[left], replicates[left]
+        u = _uniforms(key, replicate, attempt) - 0.5
+        v = _uniforms(key, replicate, attempt + 1)
+        attempt += 2
+        b = 0.931 + 2.53 * np.sqrt(mean)
+        a = -0.059 + 0.02483 * b
+        near = 0.5 - np.abs(u)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            k = np.floor((2 * a / near + b) * u + mean + 0.43)
+            hat = np.log(v * (1.1239 + 1.1328 / (b - 3.4)) / (a / (near * near) + b))
+            taken = (k >= 0) & (near > 0) & (hat <= _log_poisson(k, mean))
+        out[left[taken]] = k[taken].astype(np.int64)
+        left = left[~taken]
+    return out
 
 
-def poisson_draws(counts, uniforms, table: PoissonTable | None = None):
-    """Poisson(count) draws for uniforms, row by row (``uniforms`` may be 2-D)."""
+def poisson_weights(keys, counts, replicates):
+    """Poisson(count) weights for every (row, replicate), rows named by 64-bit ``keys``."""
     import numpy as np
 
-    table = table or PoissonTable()
     counts = np.asarray(counts).astype(np.int64)
-    out = np.empty(uniforms.shape, dtype=np.int64)
-    for m, rows in _segments(counts):
-        out[rows] = table.draw(int(m), uniforms[rows])
+    keys = np.asarray(keys).astype(np.int64).view(np.uint64)
+    replicates = np.asarray(replicates).astype(np.uint64)
+    out = np.empty((len(keys), len(replicates)), dtype=np.int64)
+    for m in np.unique(counts[counts <= TABLE_ROWS]):
+        rows = np.flatnonzero(counts == m)
+        table = np.array(poisson_cdf(float(m), int(m + 12 * math.sqrt(m) + 18)))
+        out[rows] = np.searchsorted(table[:-1], _uniforms(keys[rows, None], replicates[None, :], 0), side="right")
+    rows = np.flatnonzero(counts > TABLE_ROWS)
+    if len(rows):
+        draws = _poisson_by_rejection(np.repeat(keys[rows], len(replicates)),
+                                      np.repeat(counts[rows].astype(np.float64), len(replicates)),
+                                      np.tile(replicates, len(rows)))
+        out[rows] = draws.reshape(len(rows), -1)
     return out
-
-
-def poisson_weights(keys, counts, replicates, table: PoissonTable | None = None):
-    """Poisson(count) weights per (row, replicate); rows keyed by ``keys``."""
-    return poisson_draws(counts, counter_uniforms(keys, replicates), table)

@@ -9,16 +9,15 @@ them. Work therefore grows with the number of distinct (group, value) pairs
 times the replicates, not with the rows; a hot group is spread over as many
 tasks as it has distinct values.
 
-Weights are counter-based: a uniform from a 64-bit mix of (cell key,
-replicate), with the cell key a hash of (seed, group, value), is turned into
-a Poisson(m) count by inverting its CDF. Results depend only on the seed and
-the data, never on partitioning, and any single weight can be recomputed in
-any task. Cells are spread over tasks by (group, value slab), so a hot group
-is split across many tasks; each task returns, per (group, slab), arrays of
-per-replicate sums, and a group's arrays (one per slab, a bounded number)
-are added up in one small step. Interval ends are read from the sorted
-replicate statistics, whose number per group is bounded by the replicate
-count.
+Weights are counter-based: a 64-bit mix of (cell key, replicate), with the
+cell key a hash of (seed, group, value), is turned into a Poisson(m) count.
+Results depend only on the seed and the data, never on partitioning, and any
+single weight can be recomputed in any task. The cells of a group are cut into
+blocks of bounded size and spread over all tasks by block. Each task reads its
+cells group by group, keeps the sums of one group at a time, one per replicate,
+and emits them when the group changes; Spark then adds up what the tasks found.
+Interval ends are read from the sorted replicate statistics, whose number per
+group is bounded by the replicate count.
 """
 
 from __future__ import annotations
@@ -32,15 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statframe.functions.columns import join_on_keys, usable, value_slab
-from statframe.functions.resampling import (
-    PoissonTable,
-    counter_uniforms,
-    group_row_sums,
-    hash_uniform,
-    poisson1_count,
-    poisson_draws,
-    poisson_weights,
-)
+from statframe.functions.resampling import hash_uniform, poisson1_count, poisson_weights
 
 # A user statistic of weighted rows: (rows with keys, "value", "weight"; key
 # column names) -> DataFrame of keys and "stat".
@@ -83,77 +74,104 @@ def _value_cells(
     return cells.select("__g", "__x", "__m", "__key"), groups
 
 
-def _spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Repartition CPU-heavy Python work over every core; an explicit partition
-    count is kept as is by adaptive execution."""
-    spark = df.sparkSession
-    n = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-    )
-    return df.repartition(n, *cols)
+BLOCK_CELLS = 2048
+_CHUNK_DRAWS = 1_000_000
 
 
-_CHUNK_DRAWS = 4_000_000
+def _in_blocks(cells: DataFrame, *keys: str) -> DataFrame:
+    """Spread cells over all tasks, each task's cells sorted by ``keys``.
 
+    Cells alike in the keys go to as many blocks as their number needs at
+    ``BLOCK_CELLS`` each, so one large group keeps every core busy. An explicit
+    partition count is kept as is by adaptive execution.
+    """
+    spark = cells.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    sizes = cells.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK_CELLS).alias("__blocks"))
+    block = F.pmod(F.xxhash64("__key"), F.col("__blocks"))
+    return (
+        cells.join(sizes, list(keys)).withColumn("__block", block)
+        .repartition(tasks, *keys, "__block").sortWithinPartitions(*keys)
+    )
 
-def _slab_sums(replicates: int):
-    """Per task: for each (group, slab) of value cells, every replicate's total
-    weight and weighted sum, as two arrays of ``replicates`` entries."""
+
+def _sums_by_group(keys: Sequence[str], replicates: int, terms: Callable[[np.ndarray], list[np.ndarray]]):
+    """Per task: for each run of cells alike in ``keys``, every replicate's total
+    weight and weighted sums of ``terms(values)``, one array of ``replicates``
+    entries each. Only the run that is being read is held in memory."""
     def run(batches):
-        table = PoissonTable()
         reps = np.arange(replicates, dtype=np.int64)
-        acc: dict[tuple[int, int], list[np.ndarray]] = {}
         step = max(1, _CHUNK_DRAWS // replicates)
+        open_key, open_sums = None, None
+
+        def out(found, sums):
+            columns = {k: np.array([f[i] for f in found], dtype=np.int64) for i, k in enumerate(keys)}
+            return pd.DataFrame(columns | {f"__s{j}": [s[j] for s in sums] for j in range(len(sums[0]))})
+
         for pdf in batches:
             for lo in range(0, len(pdf), step):
                 part = pdf.iloc[lo:lo + step]
                 x = part["__x"].to_numpy()
-                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
-                pair = np.stack([part["__g"].to_numpy(), part["__slab"].to_numpy()], axis=1)
-                uniq, inv = np.unique(pair, axis=0, return_inverse=True)
-                labels, sw = group_row_sums(inv.ravel(), w)
-                _, swx = group_row_sums(inv.ravel(), w * x[:, None])
-                for j, lab in enumerate(labels):
-                    key = (int(uniq[lab, 0]), int(uniq[lab, 1]))
-                    if key in acc:
-                        acc[key][0] += sw[j]
-                        acc[key][1] += swx[j]
-                    else:
-                        acc[key] = [sw[j].astype(np.float64), swx[j].astype(np.float64)]
-        if acc:
-            keys = list(acc)
-            yield pd.DataFrame({
-                "__g": np.array([k[0] for k in keys], dtype=np.int64),
-                "__sw": [acc[k][0] for k in keys],
-                "__swx": [acc[k][1] for k in keys],
-            })
+                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps).astype(np.float64)
+                names = np.stack([part[k].to_numpy() for k in keys], axis=1)
+                starts = np.flatnonzero(np.r_[True, (names[1:] != names[:-1]).any(axis=1)])
+                sums = [np.add.reduceat(w if f is None else w * f[:, None], starts, axis=0) for f in [None, *terms(x)]]
+                found, done = [tuple(names[i].tolist()) for i in starts], []
+                for i, key in enumerate(found):
+                    own = [s[i] for s in sums]
+                    if key == open_key:
+                        open_sums = [a + b for a, b in zip(open_sums, own)]
+                        continue
+                    if open_key is not None:
+                        done.append((open_key, open_sums))
+                    open_key, open_sums = key, own
+                if done:
+                    yield out(*zip(*done))
+        if open_key is not None:
+            yield out([open_key], [open_sums])
 
     return run
 
 
-def _replicate_means(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per group: add up the slab arrays and divide; empty replicates drop."""
-    sw = np.stack(pdf["__sw"].to_numpy()).sum(axis=0)
-    swx = np.stack(pdf["__swx"].to_numpy()).sum(axis=0)
-    keep = sw > 0
-    reps = np.arange(len(sw))[keep]
-    return pd.DataFrame({
-        "__g": np.full(len(reps), int(pdf["__g"].iloc[0]), dtype=np.int64),
-        "replicate": reps.astype(np.int32),
-        "stat": swx[keep] / sw[keep],
-    })
+class WeightedSums:
+    """Bootstrap statistic made of sums that merge across tasks.
+
+    ``terms`` takes an array of values and returns the arrays to add up, each
+    value's terms as often as the value was drawn. ``finish`` turns the resample's
+    size and its sums, given as Columns, into the statistic. What leaves a task is
+    one number per group, replicate and term, however many values there are::
+
+        variance = WeightedSums(lambda x: [x, x * x], lambda n, s, s2: s2 / n - (s / n) ** 2)
+    """
+
+    def __init__(self, terms: Callable[[np.ndarray], list[np.ndarray]], finish: Callable[..., Column]):
+        self.terms = terms
+        self.finish = finish
+
+
+MEAN = WeightedSums(lambda x: [x], lambda n, total: total / n)
+
+
+def _sum_replicates(cells: DataFrame, replicates: int, statistic: WeightedSums) -> DataFrame:
+    count = 1 + len(statistic.terms(np.zeros(1)))
+    names = [f"__s{j}" for j in range(count)]
+    sums = _in_blocks(cells, "__g").mapInPandas(
+        _sums_by_group(["__g"], replicates, statistic.terms),
+        ", ".join(["__g long", *[f"{c} array<double>" for c in names]]))
+    each = sums.select("__g", F.posexplode(F.arrays_zip(*names)).alias("replicate", "__s"))
+    totals = each.groupBy("__g", "replicate").agg(*[F.sum(f"__s.{c}").alias(c) for c in names])
+    return totals.where("__s0 > 0").select(
+        "__g", "replicate", statistic.finish(*[F.col(c) for c in names]).cast("double").alias("stat"))
 
 
 def _weighted_rows(replicates: int):
     def run(batches):
-        table = PoissonTable()
         reps = np.arange(replicates, dtype=np.int64)
         step = max(1, _CHUNK_DRAWS // replicates)
         for pdf in batches:
             for lo in range(0, len(pdf), step):
                 part = pdf.iloc[lo:lo + step]
-                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
+                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps)
                 i, r = np.nonzero(w)
                 if len(i):
                     yield pd.DataFrame({
@@ -166,40 +184,6 @@ def _weighted_rows(replicates: int):
     return run
 
 
-def _slab_totals(replicates: int):
-    """Per task: each replicate's total weight per (group, slab), as one array
-    of ``replicates`` totals per (group, slab)."""
-    def run(batches):
-        table = PoissonTable()
-        reps = np.arange(replicates, dtype=np.int64)
-        acc: dict[tuple[int, int], np.ndarray] = {}
-        step = max(1, _CHUNK_DRAWS // replicates)
-        for pdf in batches:
-            for lo in range(0, len(pdf), step):
-                part = pdf.iloc[lo:lo + step]
-                w = poisson_weights(part["__key"].to_numpy(), part["__m"].to_numpy(), reps, table)
-                g = part["__g"].to_numpy()
-                sl = part["__slab"].to_numpy()
-                pair = np.stack([g, sl], axis=1)
-                uniq, inv = np.unique(pair, axis=0, return_inverse=True)
-                labels, sums = group_row_sums(inv.ravel(), w)
-                for j, lab in enumerate(labels):
-                    key = (int(uniq[lab, 0]), int(uniq[lab, 1]))
-                    if key in acc:
-                        acc[key] += sums[j]
-                    else:
-                        acc[key] = sums[j].astype(np.float64)
-        if acc:
-            keys = list(acc)
-            yield pd.DataFrame({
-                "__g": np.array([k[0] for k in keys], dtype=np.int64),
-                "__slab": np.array([k[1] for k in keys], dtype=np.int64),
-                "__w": [acc[k] for k in keys],
-            })
-
-    return run
-
-
 def _ranks(p: float, totals: np.ndarray) -> np.ndarray:
     """The rank of quantile ``p`` among each of ``totals`` draws, by whole numbers."""
     above, below = Decimal(repr(float(p))).as_integer_ratio()
@@ -211,8 +195,9 @@ def _target_slabs(p: float):
     reaches p of its total, the weight before that slab, and the total."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         slabs, inv = np.unique(pdf["__slab"].to_numpy(), return_inverse=True)
-        w = np.zeros((len(slabs), len(pdf["__w"].iloc[0])))
-        np.add.at(w, inv.ravel(), np.stack(pdf["__w"].to_numpy()))
+        w = np.zeros((len(slabs), len(pdf["__s0"].iloc[0])))
+        for slab, own in zip(inv.ravel(), pdf["__s0"]):
+            w[slab] += own
         cum = np.cumsum(w, axis=0)
         total = cum[-1]
         keep = total > 0
@@ -250,8 +235,8 @@ def _quantile_replicates(cells: DataFrame, replicates: int, q: Quantile) -> Data
     values.
     """
     cells = cells.withColumn("__slab", value_slab("__x", q.per_octave))
-    totals = _spread(cells, "__g", "__slab").mapInPandas(
-        _slab_totals(replicates), "__g long, __slab long, __w array<double>"
+    totals = _in_blocks(cells, "__g", "__slab").mapInPandas(
+        _sums_by_group(["__g", "__slab"], replicates, lambda x: []), "__g long, __slab long, __s0 array<double>"
     )
     target = totals.groupBy("__g").applyInPandas(
         _target_slabs(q.p),
@@ -282,7 +267,7 @@ def _slab_quantiles(p: float):
         step = max(1, _CHUNK_DRAWS // max(1, len(x)))
         for lo in range(0, len(reps), step):
             r = reps[lo:lo + step]
-            w = poisson_draws(m, counter_uniforms(keys, r))
+            w = poisson_weights(keys, m, r)
             cum = np.cumsum(w, axis=0)
             hit = cum >= need[lo:lo + step][None, :]
             out[lo:lo + step] = x[np.argmax(hit, axis=0)]
@@ -310,20 +295,16 @@ def weighted_quantile(p: float) -> Quantile:
 def _replicate_stats(cells: DataFrame, replicates: int, statistic) -> DataFrame:
     """(__g, replicate, stat) from value cells."""
     if isinstance(statistic, str) and statistic == "mean":
-        cells = cells.withColumn("__slab", value_slab("__x", 8))
-        sums = _spread(cells, "__g", "__slab").mapInPandas(
-            _slab_sums(replicates), "__g long, __sw array<double>, __swx array<double>"
-        )
-        return sums.groupBy("__g").applyInPandas(
-            _replicate_means, "__g long, replicate int, stat double"
-        )
+        statistic = MEAN
+    if isinstance(statistic, WeightedSums):
+        return _sum_replicates(cells, replicates, statistic)
     if isinstance(statistic, Quantile):
         return _quantile_replicates(cells, replicates, statistic)
     if callable(statistic):
         schema = "__g long, replicate int, value double, weight long"
-        rows = _spread(cells, "__key").mapInPandas(_weighted_rows(replicates), schema)
+        rows = _in_blocks(cells, "__g").mapInPandas(_weighted_rows(replicates), schema)
         return statistic(rows, ["__g", "replicate"])
-    raise ValueError("statistic must be 'mean', a Quantile or a function of weighted rows")
+    raise ValueError("statistic must be 'mean', WeightedSums, a Quantile or a function of weighted rows")
 
 
 def _estimate(cells: DataFrame, statistic) -> DataFrame | None:
@@ -346,14 +327,14 @@ def bootstrap_replicates(
     by: Sequence[str] = (),
     replicates: int = 1000,
     seed: int = 0,
-    statistic: str | Quantile | WeightedStatistic = "mean",
+    statistic: str | WeightedSums | Quantile | WeightedStatistic = "mean",
 ) -> DataFrame:
     """The statistic of every bootstrap replicate, per group.
 
     Returns (by..., replicate, stat). Replicates whose resample is empty are
-    dropped. ``statistic`` is "mean" (from per-task partial sums), a
-    :class:`Quantile`, or any function of weighted rows (keys, value, weight),
-    for which every cell's non-zero weights are materialised.
+    dropped. ``statistic`` is "mean", any :class:`WeightedSums` of your own, a
+    :class:`Quantile`, or a function of weighted rows (keys, value, weight) for
+    what neither can express; only the last writes every cell's non-zero weights.
     """
     by = list(by)
     cells, groups = _value_cells(df, value, by, seed)
@@ -410,7 +391,7 @@ def bootstrap_ci(
     replicates: int = 1000,
     tail: float = 0.025,
     seed: int = 0,
-    statistic: str | Quantile | WeightedStatistic = "mean",
+    statistic: str | WeightedSums | Quantile | WeightedStatistic = "mean",
 ) -> DataFrame:
     """Bootstrap percentile interval of a statistic per group: (by..., low, high)."""
     reps = bootstrap_replicates(df, value, by, replicates, seed, statistic)

@@ -6,7 +6,9 @@ window over a whole group would put the group in one task, so running totals
 are taken in two levels: values are first counted per (group, value), then
 cut into data-independent slabs of constant relative width; a window runs
 within each (group, slab), and a small per-group table of slab totals adds
-the count of all earlier slabs. NaN is treated as missing throughout.
+the count of all earlier slabs. A slab in which very many distinct values crowd
+is cut again, into up to 65,536 slices, before anything is put in order. NaN is
+treated as missing throughout.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ from statframe.functions.columns import SPREAD, join_on_keys, usable, value_slab
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Distinct values of a slab from which on it is cut into slices, and how much
+# finer slices are than slabs, and slices of slices than these.
+CROWDED = 20_000
+FINER = 1 << 16
+
 
 def _window(by: Sequence[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
@@ -50,6 +57,31 @@ def cumulative_counts(
     values crowd into narrow ranges.
     """
     by = list(by)
+    counts, slabs = _slabs(df, value, by, weight, per_octave)
+    slabs = slabs.select(*by, "__slab", "__size", "__total", (F.col("__cum") - F.col("__slab_n")).alias("__before"))
+    keys = [*by, "__slab"]
+    calm = join_on_keys(counts, slabs.where(F.col("__size") <= CROWDED), keys)
+    # Mostly empty: the values of crowded slabs, by slice, and the rows of all earlier slices.
+    crowd = join_on_keys(counts, slabs.where(F.col("__size") > CROWDED), keys).withColumn(
+        "__slice", value_slab(value, per_octave * FINER))
+    slices = crowd.groupBy(*keys, "__slice").agg(F.sum("n").alias("__slice_n"))
+    earlier = F.sum("__slice_n").over(Window.partitionBy(*keys).orderBy("__slice")) - F.col("__slice_n")
+    crowd = join_on_keys(crowd, slices.select(*keys, "__slice", earlier.alias("__earlier")), [*keys, "__slice"])
+
+    def ranked(rows: DataFrame, start: Column, *within: str) -> DataFrame:
+        up_to = Window.partitionBy(*within).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        at = start + F.sum("n").over(up_to)
+        return rows.select(*by, value, "n", at.cast("long").alias("cum_n"), F.col("__total").cast("long").alias("total"))
+
+    return ranked(calm, F.col("__before"), *keys).unionByName(
+        ranked(crowd, F.col("__before") + F.col("__earlier"), *keys, "__slice"))
+
+
+def _slabs(
+    df: DataFrame, value: str, by: list[str], weight: str | None, per_octave: int
+) -> tuple[DataFrame, DataFrame]:
+    """Counts per group and distinct usable value; and per group and slab the number
+    of distinct values (``__size``) and rows, the rows up to it and the group's."""
     w = F.col(weight) if weight else F.lit(1)
     counts = (
         df.where(usable(value))
@@ -57,29 +89,23 @@ def cumulative_counts(
         .agg(F.sum(w).cast("long").alias("n"))
         .withColumn("__slab", value_slab(value, per_octave))
     )
-    slabs = counts.groupBy(*by, "__slab").agg(F.sum("n").alias("__slab_n"))
-    in_order = _window(by).orderBy("__slab")
-    slabs = slabs.select(
-        *by,
-        "__slab",
-        F.coalesce(
-            F.sum("__slab_n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__before"),
-        F.sum("__slab_n").over(_window(by)).alias("total"),
-    )
-    within = Window.partitionBy(*by, "__slab").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    counts = counts.withColumn("__cum", F.sum("n").over(within))
-    out = join_on_keys(counts, slabs, by + ["__slab"])
-    return out.select(
-        *by,
-        value,
-        "n",
-        (F.col("__before") + F.col("__cum")).cast("long").alias("cum_n"),
-        F.col("total").cast("long").alias("total"),
-    )
+    slabs = counts.groupBy(*by, "__slab").agg(F.sum("n").alias("__slab_n"), F.count(F.lit(1)).alias("__size"))
+    up_to = _window(by).orderBy("__slab").rowsBetween(Window.unboundedPreceding, 0)
+    return counts, slabs.withColumns(
+        {"__cum": F.sum("__slab_n").over(up_to), "__total": F.sum("__slab_n").over(_window(by))})
+
+
+def _narrowed(rows: DataFrame, value: str, by: list[str], per_octave: int) -> DataFrame:
+    """Of the values around each rank, only those of the slice in which it lies."""
+    keys = [*by, "__q"]
+    rows = rows.withColumn("__slice", value_slab(value, per_octave))
+    slices = rows.groupBy(*keys, "__slice").agg(
+        F.sum("n").alias("__slice_n"), F.max("__before").alias("__start"), F.max("__rank").alias("__aim"))
+    up_to = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, 0)
+    slices = slices.withColumn("__end", F.col("__start") + F.sum("__slice_n").over(up_to))
+    own = slices.where((F.col("__end") >= F.col("__aim")) & (F.col("__end") - F.col("__slice_n") < F.col("__aim")))
+    own = own.select(*keys, "__slice", (F.col("__end") - F.col("__slice_n")).alias("__before"))
+    return join_on_keys(rows.drop("__before"), own, [*keys, "__slice"]).drop("__slice")
 
 
 def exact_quantiles(
@@ -96,47 +122,31 @@ def exact_quantiles(
 
     Values are counted per (group, value) and per (group, slab). The slab
     totals (few per group) locate, for every p, the slab holding the
-    quantile and the count below it; only the values of those slabs are then
-    ordered. Returns the group keys, ``n`` and one column per entry of ``probs``.
+    quantile and the count below it. If many distinct values crowd in that slab,
+    the range around the rank is narrowed twice more, each time to one of up to
+    65,536 slices, which leaves some 23,000 doubles at most. Only what remains is
+    put in order. Returns the group keys, ``n`` and one column per entry of ``probs``.
     """
     by = list(by)
-    w = F.col(weight) if weight else F.lit(1)
-    counts = (
-        df.where(usable(value))
-        .groupBy(*by, value)
-        .agg(F.sum(w).cast("long").alias("n"))
-        .withColumn("__slab", value_slab(value, per_octave))
-    )
-    slabs = counts.groupBy(*by, "__slab").agg(F.sum("n").alias("__slab_n"))
-    in_order = _window(by).orderBy("__slab")
-    slabs = slabs.select(
-        *by,
-        "__slab",
-        "__slab_n",
-        F.sum("__slab_n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("__cum"),
-        F.sum("__slab_n").over(_window(by)).alias("__total"),
-    )
+    counts, slabs = _slabs(df, value, by, weight, per_octave)
     names = list(probs)
     # For each p: the first slab whose running total reaches p * n.
     targets = slabs.select(
-        *by,
-        "__slab",
-        (F.col("__cum") - F.col("__slab_n")).alias("__before"),
-        "__total",
+        *by, "__slab", "__size", "__total", "__cum", (F.col("__cum") - F.col("__slab_n")).alias("__before"),
         F.explode(F.array(*[
-            F.when(
-                (F.col("__cum") >= rank_of(probs[k], F.col("__total")))
-                & (F.col("__cum") - F.col("__slab_n") < rank_of(probs[k], F.col("__total"))),
-                F.lit(i),
-            )
+            F.struct(F.lit(i).alias("q"), rank_of(probs[k], F.col("__total")).alias("rank"))
             for i, k in enumerate(names)
-        ])).alias("__q"),
-    ).where(F.col("__q").isNotNull())
+        ])).alias("__p"),
+    ).where(F.col("__p.rank").between(F.col("__before") + 1, F.col("__cum"))).select(
+        *by, "__slab", "__size", "__total", "__before", F.col("__p.q").alias("__q"), F.col("__p.rank").alias("__rank"))
     inside = join_on_keys(counts, targets, by + ["__slab"])
+    crowd = inside.where(F.col("__size") > CROWDED)
+    for finer in (FINER, FINER * FINER):
+        crowd = _narrowed(crowd, value, by, per_octave * finer)
+    inside = inside.where(F.col("__size") <= CROWDED).unionByName(crowd)
     run = Window.partitionBy(*by, "__q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("__at", F.col("__before") + F.sum("n").over(run))
-    rank = F.element_at(F.array(*[rank_of(probs[k], F.col("__total")) for k in names]), F.col("__q") + 1)
-    picked = inside.where(F.col("__at") >= rank).groupBy(*by, "__q").agg(
+    picked = inside.where(F.col("__at") >= F.col("__rank")).groupBy(*by, "__q").agg(
         F.min(value).alias("__v"), F.max("__total").alias("n")
     )
     return picked.groupBy(*by).agg(
