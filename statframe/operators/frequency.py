@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from statframe.functions.columns import join_on_keys
 
+# A value is frequent if more than one row in so many holds it.
+FREQUENT = 1000
+
 
 def value_counts(
     df: DataFrame, value: str, out: str | None = None, by: Sequence[str] = (), keep_nulls: bool = True
@@ -32,13 +35,21 @@ def with_value_count(df: DataFrame, value: str, out: str | None = None, keep_nul
     """Attach to each row the number of rows sharing its value.
 
     Rows whose value is null are left out, or share one count with ``keep_nulls``.
-    The join is keyed by value; a very frequent value is split by adaptive
-    execution's skew handling rather than landing in one task.
+    Values held by more than one row in ``FREQUENT`` are at most as many, so every task
+    gets their counts. Their rows then pass the join that serves all other values
+    spread evenly over its tasks, whatever share of the table one value has.
     """
     out = out or f"{value}_distCount"
     counts = value_counts(df, value, "__n", keep_nulls=keep_nulls)
-    joined = join_on_keys(df, counts, [value]) if keep_nulls else df.join(counts, on=value, how="inner")
-    return joined.select(*df.columns, F.col("__n").alias(out))
+    rows = df if keep_nulls else df.where(F.col(value).isNotNull())
+    often = join_on_keys(counts, counts.agg(F.sum("__n").alias("__rows")), [])
+    often = often.where(F.col("__n") * FREQUENT > F.col("__rows")).select(value, F.col("__n").alias("__often"))
+    rows = join_on_keys(rows, F.broadcast(often), [value], "left")
+    # Frequent values meet nothing here: their places begin at 1, those of the counts at 0.
+    rows = rows.withColumn("__place", F.when(F.col("__often").isNull(), 0).otherwise(F.monotonically_increasing_id() + 1))
+    counts = counts.withColumn("__place", F.least(F.col("__n"), F.lit(0)))
+    joined = join_on_keys(rows, counts, [value, "__place"], "left")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.coalesce("__often", "__n").alias(out))
 
 
 def with_pmf(df: DataFrame, value: str, out: str | None = None, keep_nulls: bool = False) -> DataFrame:

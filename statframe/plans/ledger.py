@@ -283,7 +283,8 @@ def store_day_covariate_screen(
     spark: SparkSession, data_dir: str, k: int = 6, alpha: float = 0.05, screen: float = 0.1
 ) -> DataFrame:
     """Test weekday, promotion, school and state holiday against six Sales
-    buckets; flag each by p-value (significant below 0.05, kept below 0.1)."""
+    buckets; flag each by p-value (significant below 0.05, kept below 0.1). A
+    candidate without any value has n = 0 and p-value 1."""
     from statframe.functions.columns import strip_ws
     from statframe.operators.features import bucketize
     from statframe.operators.inference import cell_counts, chi_square_independence
@@ -300,7 +301,7 @@ def store_day_covariate_screen(
         F.explode(F.array(*[
             F.struct(F.lit(n).alias("variable"), c.alias("level")) for n, c in candidates.items()
         ])).alias("__c"),
-    ).select("bucket", "__c.variable", "__c.level").where(F.col("level").isNotNull())
+    ).select("bucket", "__c.variable", "__c.level")
     cells = cell_counts(long, "level", "bucket", ["variable"])
     t = chi_square_independence(cells, "level", "bucket", ["variable"], alpha=alpha)
     return t.select(

@@ -12,9 +12,8 @@ def work_dir(spark: SparkSession) -> str:
 
     Streaming progress, streaming output tables and lineage cuts live here,
     so that a job restarted on other executors finds them again. A session
-    in local mode without the setting gets a fresh local folder (recorded in
-    the setting, so the whole session uses the same one); on a cluster the
-    setting is required.
+    in local mode without the setting gets a fresh local folder, the same one
+    for its whole life; on a cluster the setting is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -22,6 +21,6 @@ def work_dir(spark: SparkSession) -> str:
     if not d:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-        d = tempfile.mkdtemp(prefix="statframe-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="statframe-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")

@@ -56,3 +56,18 @@ def test_age_ranges_against_equal_shares(spark, tmp_path):
     [got] = income.age_range_goodness_of_fit(spark, str(tmp_path)).collect()
     assert (got.categories, got.n, got.dof, got.reject) == (3, 60, 2, True)
     assert (got.statistic, got.p_value) == (pytest.approx(10.0), pytest.approx(0.006737947))
+
+
+def test_every_covariate_candidate_has_a_row(spark, tmp_path):
+    def line(i):
+        sales = ["10", "20", "70", "70"][i % 4]
+        return tuple({"Store": "1", "Date": f"2024-01-{i + 1:02}", "Sales": sales, "Open": "1", "DayOfWeek": "1",
+                      "Promo": "1" if sales == "70" else "0", "StateHoliday": "0"}.get(c) for c in LEDGER_COLUMNS)
+
+    _table(spark, tmp_path, "store_days", [line(i) for i in range(24)], ", ".join(f"{c} string" for c in LEDGER_COLUMNS))
+    got = {r.variable: tuple(r)[1:] for r in ledger.store_day_covariate_screen(spark, str(tmp_path)).collect()}
+    # SchoolHoliday is null everywhere; Promo splits the Sales buckets 10, 20 and 70 without error.
+    assert got["SchoolHoliday"] == (0, 0.0, 0, 1.0, False, False)
+    assert got["DayOfWeek"] == got["StateHoliday"] == (24, 0.0, 0, 1.0, False, False)
+    assert got["Promo"][:3] == (24, pytest.approx(24.0), 2) and got["Promo"][4:] == (True, True)
+    assert len(got) == 4
