@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statframe.sources.ledger import LEDGER_COLUMNS, drop_header_rows
+from statframe.sources.quoted import delimited_records
 
 
 def _csv_reader(spark: SparkSession, schema: T.StructType, line_breaks: bool = True):
@@ -40,11 +41,17 @@ def read_delimited(
     dropped, wherever it stands (concatenated exports repeat it), unless
     ``drop_repeated_header`` is false: then only a file's first line is.
 
-    Quoted fields may hold line breaks, which takes one task per file. Without
-    such fields, ``line_breaks=False`` lets Spark split large files over tasks.
+    Quoted fields may hold line breaks; large files are split over tasks all the
+    same, at the price of reading them twice. Without such fields,
+    ``line_breaks=False`` reads them once.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    df = _csv_reader(spark, schema, line_breaks).csv(paths if isinstance(paths, str) else list(paths))
+    if line_breaks:
+        records = delimited_records(spark, paths).where("not first")
+        fields = F.from_csv("text", ", ".join(f"`{c}` string" for c in columns), {"escape": '"', "multiLine": "true"})
+        df = records.select(fields.alias("fields")).select("fields.*")
+    else:
+        df = _csv_reader(spark, schema, False).csv(paths if isinstance(paths, str) else list(paths))
     return drop_header_rows(df, list(columns)) if drop_repeated_header else df
 
 
