@@ -11,7 +11,9 @@ from itertools import chain
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from .arrow_rows import map_batches
 
 # The split pattern of the byte-level tokenizer family: a merge never crosses these pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -187,12 +189,15 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, text: str =
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in rest), pa.array(tokens, pa.list_(pa.int32()))], names=[*rest, "tokens"])
 
-    schema = StructType([*docs.select(*rest).schema, StructField("tokens", ArrayType(IntegerType()))])
-    return docs.select(*rest, text).mapInArrow(encode, schema)
+    kept = [F.col(f"`{c}`") for c in rest]
+    schema = StructType([*docs.select(*kept).schema, StructField("tokens", ArrayType(IntegerType()))])
+    return map_batches(docs.select(*kept, F.col(f"`{text}`")), encode, schema)
 
 
 def decode_documents(docs: DataFrame, tokenizer: str | None = None, tokens: str = "tokens") -> DataFrame:
-    """Add ``decoded``, the text of the ids in ``tokens``; a null list gives empty text."""
+    """Add ``decoded``, the text of the ids in ``tokens``, replacing a column of that name.
+
+    A null list gives empty text, an empty table an empty result."""
     vocabulary = _shared(docs, tokenizer or default_tokenizer())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,4 +207,5 @@ def decode_documents(docs: DataFrame, tokenizer: str | None = None, tokens: str
             texts = ["".join(words.decode(row.values.to_numpy(False).tolist() if row.is_valid else [])) for row in ids]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    return docs.mapInArrow(decode, StructType([*docs.schema, StructField("decoded", StringType())]))
+    docs = docs.drop("decoded")
+    return map_batches(docs, decode, StructType([*docs.schema, StructField("decoded", StringType())]))

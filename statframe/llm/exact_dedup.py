@@ -67,9 +67,10 @@ def exact_duplicates(
 def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id and text digest ``kept`` lists, all columns
     unchanged; of rows alike in both only one stays."""
-    key = [f"__{c}" for c in ("id", *TEXT_KEY)]
-    left = docs.withColumns(dict(zip(key, [F.col(id_col), *text_key(text).values()])))
+    key = ["id", *TEXT_KEY]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
+                       *[c.alias(k) for k, c in text_key(text).items()])
     right = kept.select(*[F.col(c).alias(f"{k}_kept") for k, c in zip(key, (id_col, *TEXT_KEY))])
-    same = [left[k].eqNullSafe(right[f"{k}_kept"]) for k in key]
-    first = F.row_number().over(Window.partitionBy(*key).orderBy(key[0]))
-    return left.join(right, same, "left_semi").withColumn("__nth", first).where("__nth = 1").drop("__nth", *key)
+    same = [rows[k].eqNullSafe(right[f"{k}_kept"]) for k in key]
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy("id"))
+    return rows.join(right, same, "left_semi").withColumn("nth", nth).where("nth = 1").select("row.*")

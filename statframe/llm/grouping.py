@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .storage import stored
 
+BLOCK_NODES = 256
+
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` names it."""
@@ -35,7 +37,8 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
     from, ``shingles`` holds the latter, and ``as_set`` turns it into the set at the
     comparison. In a bucket, every node is checked against the one
     that meets most others. Nodes that remain apart are then checked against all
-    others in their bucket inside the join, so only true links leave it.
+    others in their bucket inside the join, so only true links leave it. Buckets of
+    many nodes are cut into blocks, and every pair of blocks may go to a task of its own.
     """
     counts = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(met.join(counts, "bucket"), "shared")
@@ -63,17 +66,20 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
         .select("bucket", "node", F.coalesce("component", "node").alias("component"), "n_alike"), "placed")
     mixed = (
         placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                     F.max_by("component", F.coalesce("n_alike", F.lit(1))).alias("main"))
-        .where("least != most").select("bucket", "main")
+                                     F.max(F.struct(F.coalesce("n_alike", F.lit(1)), "component")).alias("main"),
+                                     F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("blocks"))
+        .where("least != most").select("bucket", F.col("main.component").alias("main"), "blocks")
     )
     apart = placed.join(mixed, "bucket").join(sets, "node")
     if as_set is not None:
         apart = apart.withColumn("shingles", as_set(F.col("shingles")))
-    few = apart.where("component != main").select(
-        "bucket", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "shingles")])
+    own, each = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    few = apart.where("component != main").withColumns({"block_2": own, "block": each}).select(
+        "bucket", "block", "block_2", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "shingles")])
+    apart = apart.withColumns({"block": own, "block_2": each})
     once = (F.col("component") == F.col("main")) | (F.col("node") < F.col("node_2"))
     more = (
-        apart.join(few, "bucket")
+        apart.join(few, ["bucket", "block", "block_2"])
         .where((F.col("component") != F.col("component_2")) & once
                & similar(F.col("shingles"), F.col("shingles_2"), percent))
         .select(F.col("node").alias("a"), F.col("node_2").alias("b"))

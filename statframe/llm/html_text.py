@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from . import boosting
+from .arrow_rows import map_batches
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)?", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements without content, without readable content, and those that begin a block of their own.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = set("script style template noscript iframe svg textarea select option object head title".split())
-RAW = set("script style template noscript iframe textarea title".split())
+UNREAD = set("script style template iframe svg textarea select option object head title".split())
+RAW = set("script style template iframe textarea title".split())
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -183,8 +184,9 @@ class Page:
 def example_page(rng: random.Random) -> str:
     """A made-up page whose main text is marked by the attribute ``data-main``.
 
-    Parts come in varying order and number, with and without telling tags and
-    attribute words, so that a model must weigh all features.
+    Parts come in varying order and number. The main part often has no telling tag
+    or attribute word, or no element of its own at all, and it may hold lists and
+    paragraphs of links, so that a model must weigh all features.
     """
 
     def words(n: int) -> str:
@@ -219,14 +221,29 @@ def example_page(rng: random.Random) -> str:
     inner = [paragraphs(1, mark) for _ in range(rng.choice([0, 1, 1, 2, 5, 15]))]
     if rng.random() < 0.2:
         inner.append(f"<ul{mark}>" + "".join(f"<li{mark}>{words(rng.randint(2, 20))}</li>" for _ in range(4)) + "</ul>")
+    if rng.random() < 0.2:
+        items = "".join(f"<li{mark}><a href='/'>{words(rng.randint(1, 12))}</a></li>" for _ in range(rng.randint(1, 9)))
+        inner.append(f"<ul{mark}>{items}</ul>")
+    if rng.random() < 0.2:
+        inner.append(f"<p{mark}><a href='/'>{words(rng.randint(1, 12))}</a></p>")
+    if rng.random() < 0.1:
+        inner.append(f"<noscript{mark}>{paragraphs(1, mark)}</noscript>")
+    if rng.random() < 0.1:
+        cells = "".join(f"<td{mark}>{words(rng.randint(1, 3))}</td>" for _ in range(3))
+        inner.append(f"<table{mark}><tr{mark}>{cells}</tr></table>")
     if rng.random() < 0.2:
         inner.append(f"<blockquote{mark}>{paragraphs(1, mark)}</blockquote>")
     if rng.random() < 0.2:
         inner.append(f"<h2{mark}>{words(4)}</h2>" + paragraphs(2, mark))
     if rng.random() < 0.3:
         inner.insert(rng.randint(0, len(inner)), some(*rng.choice([("advert", "div"), ("social", "div"), ("form", "form"), ("side", "aside")])))
-    body = part("main", "article", heading + "".join(inner) or paragraphs(1, mark))
-    body = body.replace(">", mark + ">", 1)
+    body = heading + "".join(inner) or paragraphs(1, mark)
+    frame = rng.random()
+    if frame < 0.5:
+        body = part("main", "article", body).replace(">", mark + ">", 1)
+    elif frame < 0.8:
+        name = rng.choice(["", "", " class='page'", " class='wrap'", " id='x1'"])
+        body = f"<div{name}{mark}>{body}</div>"
     comments = some("comment", "section") if rng.random() < 0.3 else ""
     for _ in range(rng.choice([0, 0, 1, 2])):
         body = f"<div{mark}>{body}{outside(0.1)}</div>"
@@ -234,7 +251,7 @@ def example_page(rng: random.Random) -> str:
 
 
 @lru_cache(1)
-def trained(pages: int = 600, seed: int = 5) -> dict:
+def trained(pages: int = 900, seed: int = 5) -> dict:
     """Fit the node model on ``pages`` made-up pages; the same model on every call."""
     rng, rows, labels = random.Random(seed), [], []
     for _ in range(pages):
@@ -244,7 +261,7 @@ def trained(pages: int = 600, seed: int = 5) -> dict:
         truth = np.array([True, *marked])
         for i in range(len(truth) - 1, 0, -1):  # what holds main text is part of the way to it
             truth[page.parent[i]] |= truth[i]
-        inline = [i for i, tag in enumerate(page.tag) if tag == "b"]
+        inline = [i for i, tag in enumerate(page.tag) if tag in ("a", "b")]
         truth[inline] = truth[[page.parent[i] for i in inline]]
         rows.append(page.features())
         labels.append(truth)
@@ -258,7 +275,7 @@ def extracted(pages: DataFrame, content: str = "html", batch_pages: int = 64) ->
     scripts and styles are left out. Character references are decoded, white
     space within a block becomes one space, and blocks follow in page order, one
     a line. Broken or cut-off markup is read as far as it goes. Null and empty
-    pages give empty text.
+    pages give empty text, an empty table an empty result.
     """
     shared = pages.sparkSession.sparkContext.broadcast(trained())
     rest = [c for c in pages.columns if c not in (content, "text")]
@@ -274,5 +291,6 @@ def extracted(pages: DataFrame, content: str = "html", batch_pages: int = 64) ->
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), pa.array(texts, pa.string())],
                                                  names=[*rest, "text"])
 
-    schema = StructType([*pages.select(*rest).schema, StructField("text", StringType())])
-    return pages.select(*rest, F.col(content)).mapInArrow(read, schema)
+    kept = [F.col(f"`{c}`") for c in rest]
+    schema = StructType([*pages.select(*kept).schema, StructField("text", StringType())])
+    return map_batches(pages.select(*kept, F.col(content)), read, schema)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +31,19 @@ UNKNOWN = "und"
 PIECE_TEXTS = 512
 
 
-@lru_cache(1)
 def _letters() -> np.ndarray:
-    """0 for code points that are no letters, else 1 plus the script's place in ``NAMES``."""
+    """For every code point: 0 if it is no letter, else 1 plus its script's place in ``NAMES``."""
     starts = np.array([s for s, _ in SCRIPTS])
     script = np.array([NAMES.index(n) + 1 for _, n in SCRIPTS], np.uint8)
     letter = np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
     return np.where(letter, script[np.searchsorted(starts, np.arange(sys.maxunicode + 1), "right") - 1], 0).astype(np.uint8)
 
 
-def _features(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+def _features(texts: list[str | None], letters: np.ndarray) -> tuple[np.ndarray, ...]:
     """For all runs of letters: the slots of their letter triples, where each run
     begins in these, the run's own slot, its script, and where each text's runs begin."""
     codes = np.frombuffer("\n".join(["", *[t or "" for t in texts], ""]).lower().encode("utf-32-le"), np.uint32)
-    script = _letters()[codes]
+    script = letters[codes]
     # Texts lie between line breaks; their lengths after lower-casing give the borders.
     ends = np.cumsum([1, *[len((t or "").lower()) + 1 for t in texts]])
     inside = script > 0
@@ -66,8 +64,10 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict:
     """Count letter triples, words and scripts of all labelled documents, per language.
 
     Rows with null text or language teach nothing. The counts are summed per
-    task before they are shuffled; the model has a fixed size per language.
+    task before they are shuffled; the model has a fixed size per language. An empty
+    table gives a model without languages.
     """
+    letters = docs.sparkSession.sparkContext.broadcast(_letters())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -77,7 +77,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict:
                 own = batch.column("text").filter(pa.array(names == name)).to_pylist()
                 total = sums.setdefault(name, np.zeros(FEATURES, np.int64))
                 for lo in range(0, len(own), PIECE_TEXTS):
-                    triples, _, words, scripts, _ = _features(own[lo : lo + PIECE_TEXTS])
+                    triples, _, words, scripts, _ = _features(own[lo : lo + PIECE_TEXTS], letters.value)
                     total += np.bincount(np.concatenate([triples, words, scripts + 2 * TABLE]), minlength=FEATURES)
         for name, total in sums.items():
             seen = np.flatnonzero(total)
@@ -136,8 +136,9 @@ def identified(docs: DataFrame, model: dict, id_col: str = "doc_id", text: str =
     the stretches of one language with their number of words, ``lang_pred`` is
     the language with most letters (first by name on a tie) and ``score`` its
     share of them. Null text, text without letters, and any text if nothing was
-    learnt, give "und" and 0.
+    learnt, give "und" and 0. An empty table gives an empty result.
     """
+    letters = docs.sparkSession.sparkContext.broadcast(_letters())
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def identified(docs: DataFrame, model: dict, id_col: str = "doc_id", text: str =
         for batch in batches:
             for lo in range(0, batch.num_rows, PIECE_TEXTS):
                 part = batch.slice(lo, PIECE_TEXTS)
-                triples, first, words, scripts, at = _features(part.column("text").to_pylist())
+                triples, first, words, scripts, at = _features(part.column("text").to_pylist(), letters.value)
                 n = part.num_rows
                 if not names or not len(words):
                     spans = pa.ListArray.from_arrays(np.zeros(n + 1, np.int32), pa.array([], SPAN))

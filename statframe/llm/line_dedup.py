@@ -10,7 +10,7 @@ from .storage import stored
 
 SHINGLE_CHARS = 10
 CHAR_BYTES = 4
-BUCKETS, RUN = 16, 3
+RUN = 3
 SHORT = 24  # shingles up to which a line misses none of its like
 WORD = r"[^\x20\x09-\x0D]"
 
@@ -33,23 +33,20 @@ def band_keys(hashes: Column) -> Column:
 
     This is one-permutation MinHash in bands of three rows. Lines that share 75 %
     of their shingles agree on a band with a chance of 0.42, so a long line
-    misses its like in all 16 bands less than twice in 10,000. A binary search
-    finds where each sixteenth begins.
+    misses its like in all 16 bands less than twice in 10,000.
     """
-    def keys(order: Column, steps: Column) -> Column:
-        def key(part: Column) -> Column:
-            least = F.shiftleft(part.cast("long"), 60)
-            first = F.reduce(steps, F.lit(0), lambda at, step: F.when(
-                F.get(order, at + step - 1) < least, at + step).otherwise(at))
-            return with_value(first, lambda at: F.when(F.shiftright(F.get(order, at), 60) == part, F.xxhash64(
-                part, *[F.get(order, (at + k) % F.size(order)) for k in range(RUN)])))
-
-        parts = F.array(*[F.lit(part) for part in range(-BUCKETS // 2, BUCKETS // 2)])
-        return F.filter(F.transform(parts, key), lambda found: found.isNotNull())
-
-    halves = F.array(*[F.lit(1 << k) for k in reversed(range(31))])
-    return with_value(hashes, lambda order: with_value(
-        F.filter(halves, lambda step: step <= F.size(order)), lambda steps: keys(order, steps)))
+    def part(order: Column, at: Column) -> Column:
+        return F.shiftright(F.get(order, at), 60)  # null before the first hash
+
+    def key(order: Column, at: Column) -> Column:
+        return F.xxhash64(part(order, at), *[F.get(order, (at + k) % F.size(order)) for k in range(RUN)])
+
+    def keys(order: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(order) - 1)
+        begins = F.filter(places, lambda at: ~part(order, at).eqNullSafe(part(order, at - 1)))
+        return F.transform(begins, lambda at: key(order, at))
+
+    return with_value(hashes, keys)
 
 
 def pair_keys(hashes: Column, percent: int) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from statframe.session import work_dir
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table and return a scan of it.
@@ -15,8 +17,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then start from files that survive a lost executor, and
     values that depend on how rows were split over tasks (row numbers, sampled
     ranges) stay as they were written. Each call uses a new folder below the
-    one named in ``spark.checkpoint.dir``.
+    one named in ``spark.checkpoint.dir``. What the executors shuffled for the
+    table is deleted as soon as it is written.
     """
-    path = f"{work_dir(df.sparkSession)}/corpus/{label}-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/corpus/{label}-{uuid4().hex}"
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -266,7 +266,7 @@ def test_page_text_of_unseen_layouts():
                   if m[2] and not m[1] and m[2] not in html_text.VOID]
         truth = np.array([True, True, *marked[1:]])
         for i, tag in enumerate(page.tag):
-            truth[i] = truth[page.parent[i]] if tag == "b" else truth[i]
+            truth[i] = truth[page.parent[i]] if tag in ("a", "b") else truth[i]
         right += page.main_text(boosting.log_odds(model, page.features())) == page.main_text(np.where(truth, 50.0, -50.0))
     assert right >= 135
 
