@@ -13,6 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+
 from .arrow_rows import map_batches
 
 # The split pattern of the byte-level tokenizer family: a merge never crosses these pieces.
