@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.columns import decimal_to_double, join_on_keys
+from statframe.functions.columns import WHITE_SPACE, decimal_to_double, join_on_keys
 from statframe.operators import distribution as dist
 from statframe.operators import features as feat
 from statframe.operators import inference as inf
@@ -20,6 +20,7 @@ from statframe.sources.tables import read_table
 
 GENDERS = {"Male": "Male", "Female": "Female"}
 BUCKETS = 6
+UNKNOWN_INCOME = 9999999  # how the survey writes an income that is not known
 # Limits of the income bands, in whole currency units.
 BANDS = (0, 10_000, 20_000, 30_000, 50_000, 100_000, 1_000_000)
 
@@ -124,3 +125,31 @@ def income_band_gender_test(
         F.try_divide(both * F.col("__f"), F.col("__m") + F.col("__f")).alias("expected_female"),
         "statistic", "dof", "p_value", "reject",
     )
+
+
+def income_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median income of men and women per tax year and age range, and by how
+    much women's median falls short of men's.
+
+    Rows count as often as their numbers of people say; incomes may be written with
+    spaces and thousands separators, and the figure for unknown incomes is left out.
+    """
+    by, genders = ["tax_year", "age_range"], {"men": "Male", "women": "Female"}
+    table = read_table(spark, data_dir, "income_by_gender", [*by, "income", *genders.values()])
+    rows = table.select(
+        "tax_year", F.translate("age_range", WHITE_SPACE, "").alias("age_range"),
+        decimal_to_double(F.translate("income", WHITE_SPACE + ",", "")).alias("income"),
+        *[F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("long").alias(name) for name, c in genders.items()],
+    ).where(F.col("income") != UNKNOWN_INCOME)
+    sums = rows.groupBy(*by).agg(
+        *[F.sum(g).alias(g) for g in genders],
+        *[F.try_divide(F.sum(F.col(g) * F.col("income")), F.sum(g)).alias(f"{g}_mean") for g in genders])
+    people = rows.select(*by, "income", F.explode(F.array(*[
+        F.struct(F.lit(g).alias("gender"), F.col(g).alias("people")) for g in genders])).alias("own"))
+    medians = dist.exact_quantiles(
+        people.select(*by, "income", "own.*").where("people > 0"), "income", {"median": 0.5}, [*by, "gender"], weight="people")
+    medians = medians.groupBy(*by).agg(
+        *[F.max(F.when(F.col("gender") == g, F.col("median"))).alias(f"{g}_median") for g in genders])
+    return join_on_keys(sums, medians, by, "left").select(
+        *by, *genders, "men_mean", "women_mean", "men_median", "women_median",
+        (1 - F.try_divide("women_median", "men_median")).alias("median_gap"))

@@ -110,3 +110,26 @@ def sales_explanatory_model(spark: SparkSession, data_dir: str) -> DataFrame:
     weekdays = {f"DayOfWeek_{d}": (F.col("DayOfWeek") == d).cast("double") for d in range(1, 8)}
     return regression.linear_model(
         days.select("Sales", *terms, *[c.alias(name) for name, c in weekdays.items()]), "Sales", terms, list(weekdays))
+
+
+def store_till_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store and day of the calendar or the tills: the ledger's figures beside
+    number and total of the day's receipts, and the first contradiction between them."""
+    calendar = store_calendar(spark, data_dir).select(
+        F.col("Store").cast("long").alias("store"), F.col("Date").alias("date"), F.col("Open").alias("open"),
+        F.col("Sales").alias("sales"), F.col("CustomerInt").alias("customers"), F.lit(True).alias("known"))
+    tills = (
+        unique_receipts(spark, data_dir, ["store", "ts", "values"]).where("store is not null")
+        .groupBy("store", F.to_date("ts").alias("date"))
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum(F.when(usable("values"), F.col("values"))).alias("till_total"))
+    )
+    days = calendar.join(tills, ["store", "date"], "full").fillna({"receipts": 0, "till_total": 0.0})
+    finding = (
+        F.when(F.col("known").isNull(), "no ledger row")
+        .when((F.col("open") == 0) & (F.col("receipts") > 0), "closed with receipts")
+        .when((F.col("open") == 1) & (F.col("receipts") == 0), "open without receipts")
+        .when(F.col("receipts") > F.col("customers"), "more receipts than customers")
+    )
+    return days.select(
+        "store", "date", "open", "sales", "customers", "receipts", "till_total",
+        F.try_divide("till_total", "sales").alias("till_share"), finding.alias("finding"))

@@ -71,3 +71,14 @@ def test_every_covariate_candidate_has_a_row(spark, tmp_path):
     assert got["DayOfWeek"] == got["StateHoliday"] == (24, 0.0, 0, 1.0, False, False)
     assert got["Promo"][:3] == (24, pytest.approx(24.0), 2) and got["Promo"][4:] == (True, True)
     assert len(got) == 4
+
+
+def test_income_by_age_and_gender(spark, tmp_path):
+    rows = [("2020-21", "25 - 34", " 1,000.0", 3, 1), ("2020-21", "25-34", "3000", 1, 2), ("2020-21", "25-34", "9999999", 9, 9),
+            ("2020-21", "25-34", "n/a", 9, 9), ("2020-21", None, "500", None, 4), ("2021-22", "75+", "0", 2, -1)]
+    _table(spark, tmp_path, "income_by_gender", rows, "tax_year string, age_range string, income string, Male long, Female long")
+    got = {(r.tax_year, r.age_range): tuple(r)[2:] for r in income.income_by_age_and_gender(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("2020-21", "25-34"): (4, 3, 1500.0, pytest.approx(7000 / 3), 1000.0, 3000.0, -2.0),
+        ("2020-21", None): (0, 4, None, 500.0, None, 500.0, None),
+        ("2021-22", "75+"): (2, 0, 0.0, None, 0.0, None, None)}

@@ -97,3 +97,27 @@ def test_value_count_can_keep_nulls(spark):
     df = spark.createDataFrame([(1,), (None,), (None,)], "v int")
     assert sorted(map(tuple, with_value_count(df, "v", "n", keep_nulls=True).collect()), key=str) == [(1, 1), (None, 2), (None, 2)]
     assert with_value_count(df, "v", "n").count() == 1
+
+
+def test_ledger_and_tills_side_by_side(spark, data_dir):
+    got = {(r.store, r.date): tuple(r)[2:] for r in jobs.store_till_reconciliation(spark, data_dir).collect()}
+    assert got == {
+        (1, date(2024, 1, 1)): (1, 100.0, 10, 3, 40.0, 0.4, None),
+        (2, date(2024, 1, 3)): (1, None, None, 1, 8.0, None, None)}
+
+
+def test_contradictions_between_ledger_and_tills(spark, tmp_path):
+    def line(store, is_open, customers, sales="0"):
+        return store, "1", "2024-01-01", sales, customers, is_open, "0", "0", "0"
+
+    ledger = [line("1", "0", "0"), line("2", "1", "5", "50"), line("3", "1", "1", "20"), line("4", "0", "0")]
+    spark.createDataFrame(ledger, ", ".join(f"{c} string" for c in LEDGER_COLUMNS)).write.parquet(f"{tmp_path}/store_days.parquet")
+    at = datetime(2024, 1, 1, 12)
+    paid = [(1, 1, at, 3.0, 3.0), (2, 3, at, 4.0, 4.0), (3, 3, at, None, 4.0), (4, 9, at, 1.0, 1.0), (4, 9, at, 1.0, 1.0)]
+    spark.createDataFrame(paid, "id long, store long, ts timestamp, values double, gross_values double").write.parquet(
+        f"{tmp_path}/receipts.parquet")
+    got = {r.store: (r.receipts, r.till_total, r.till_share, r.finding)
+           for r in jobs.store_till_reconciliation(spark, str(tmp_path)).collect()}
+    assert got == {
+        1: (1, 3.0, None, "closed with receipts"), 2: (0, 0.0, 0.0, "open without receipts"),
+        3: (2, 4.0, 0.2, "more receipts than customers"), 4: (0, 0.0, None, None), 9: (1, 1.0, None, "no ledger row")}
