@@ -62,8 +62,9 @@ def cumulative_counts(
     keys = [*by, "__slab"]
     calm = join_on_keys(counts, slabs.where(F.col("__size") <= CROWDED), keys)
     # Mostly empty: the values of crowded slabs, by slice, and the rows of all earlier slices.
+    # Dealt out by slice, since a join by slab leaves all of them in one task.
     crowd = join_on_keys(counts, slabs.where(F.col("__size") > CROWDED), keys).withColumn(
-        "__slice", value_slab(value, per_octave * FINER))
+        "__slice", value_slab(value, per_octave * FINER)).repartition(*keys, "__slice")
     slices = crowd.groupBy(*keys, "__slice").agg(F.sum("n").alias("__slice_n"))
     earlier = F.sum("__slice_n").over(Window.partitionBy(*keys).orderBy("__slice")) - F.col("__slice_n")
     crowd = join_on_keys(crowd, slices.select(*keys, "__slice", earlier.alias("__earlier")), [*keys, "__slice"])

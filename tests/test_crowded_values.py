@@ -49,13 +49,17 @@ def test_exact_ranks_and_quantiles_of_crowded_values(crowd):
             assert r[name] == x[max(1, math.ceil(round(p * len(x), 6))) - 1]
 
 
-def test_crowded_values_are_ranked_by_many_tasks(spark, crowd):
-    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # of partitions as small as these
-    spark.conf.set(merging, "false")
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_crowded_values_are_ranked_by_many_tasks(spark, crowd, broadcast):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",  # partitions as small as these would merge
+                "spark.sql.autoBroadcastJoinThreshold": broadcast}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         ranked = dist.ecdf(crowd.where("g = 0").select("x"), "x").groupBy(F.spark_partition_id()).count().toPandas()["count"]
     finally:
-        spark.conf.unset(merging)
+        for k in settings:
+            spark.conf.unset(k)
     assert len(ranked) >= 8 and ranked.max() < 0.25 * ranked.sum()
 
 
