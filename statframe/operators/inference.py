@@ -1,5 +1,6 @@
 """Hypothesis tests and effect size: contingency tables, chi-squared tests of
-independence and goodness of fit, the rule-of-thumb check and Cohen's d.
+independence and goodness of fit, the rule-of-thumb check, Cohen's d and a
+distribution test of each group against all others.
 
 A contingency table is kept as long rows of cells (group, row key, column
 key, observed), never as a local matrix. Marginals and the statistic are
@@ -10,13 +11,16 @@ N minus the expected total of the present cells.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statframe.functions.chisq import chi2_tail
 from statframe.functions.columns import join_on_keys
+from statframe.operators.distribution import cumulative_counts
 
 
 def contingency_table(
@@ -185,3 +189,48 @@ def cohens_d(
         F.try_divide(diff, pooled_n).alias("d"),
         F.try_divide(diff, pooled_n1).alias("d_textbook"),
     )
+
+
+def kolmogorov_tail(t: Column) -> Column:
+    """Chance that the scaled distance of two samples of one distribution exceeds ``t``.
+
+    Two series of the same value, each used where five terms reach double precision.
+    """
+    far = sum(2.0 * (-1) ** (j - 1) * F.exp(-2.0 * j * j * t * t) for j in range(1, 6))
+    near = sum(F.exp(-((2 * j - 1) * math.pi) ** 2 / (8.0 * t * t)) for j in range(1, 6))
+    return F.when(t == 0, 1.0).when(t < 1, 1 - math.sqrt(2 * math.pi) / t * near).otherwise(far)
+
+
+def distribution_test(df: DataFrame, value: str, by: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test of every group against all other groups together.
+
+    ``smaller`` is how far the group's distribution function rises above the others'
+    (its values are smaller there), ``larger`` how far it falls below, ``distance`` the
+    greater of both. ``different`` holds where the p-value is below ``alpha`` shared
+    out over the groups. All are null for a group without others. Groups without a
+    usable value have no row.
+
+    Both greatest gaps lie at one of the group's own values: at the value or just below
+    it. So each (group, value) pair meets one running total over all values, and no
+    group is compared at values that it doesn't hold.
+    """
+    by = list(by)
+    own = cumulative_counts(df, value, by)
+    whole = cumulative_counts(df, value).select(
+        F.col(value).alias("__value"), F.col("n").alias("__n"), F.col("cum_n").alias("__cum"), F.col("total").alias("__all"))
+    met = own.join(whole, own[value] == whole["__value"]).withColumn("others", F.col("__all") - F.col("total"))
+
+    def gap(own_rows: Column, all_rows: Column) -> Column:
+        return own_rows / F.col("total") - F.try_divide(all_rows - own_rows, F.col("others"))
+
+    above = gap(F.col("cum_n"), F.col("__cum"))
+    below = -gap(F.col("cum_n") - F.col("n"), F.col("__cum") - F.col("__n"))
+    found = met.groupBy(*by).agg(
+        F.max("total").alias("n"), F.max("others").alias("others"),
+        F.max(F.when(F.col("others") > 0, F.greatest(above, F.lit(0.0)))).alias("smaller"),
+        F.max(F.when(F.col("others") > 0, F.greatest(below, F.lit(0.0)))).alias("larger"),
+    ).withColumn("distance", F.greatest("smaller", "larger"))
+    scale = F.sqrt(F.col("n") * F.col("others") / (F.col("n") + F.col("others")))
+    found = found.withColumn("p_value", F.when(F.col("others") > 0, kolmogorov_tail(F.col("distance") * scale)))
+    groups = own.select(*by).distinct().agg(F.count(F.lit(1)).alias("__groups"))
+    return join_on_keys(found, groups, []).withColumn("different", F.col("p_value") < alpha / F.col("__groups")).drop("__groups")

@@ -311,3 +311,11 @@ def receipt_weekday_goodness_of_fit(spark: SparkSession, data_dir: str) -> DataF
         F.col("variable") == "DayOfWeek"
     ).select("category", "share")
     return chi_square_goodness_of_fit(observed, expected)
+
+
+def receipt_distribution_test_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores whose receipt values are distributed differently from those of all
+    other stores, by a test that sees differences of any shape."""
+    from statframe.operators.inference import distribution_test
+
+    return distribution_test(receipt_values(spark, data_dir), "value", BY_STORE)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statframe.functions.columns import decimal_to_double, join_on_keys, strip_ws, usable
 from statframe.operators import distribution as dist
 from statframe.operators import regression
+from statframe.operators.forecast import event_forecast
 from statframe.plans.receipts import unique_receipts
 from statframe.session import work_dir
 from statframe.sources.ledger import (
@@ -133,3 +134,39 @@ def store_till_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(
         "store", "date", "open", "sales", "customers", "receipts", "till_total",
         F.try_divide("till_total", "sales").alias("till_share"), finding.alias("finding"))
+
+
+def store_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's Sales for each calendar day from its first to its last, gaps
+    filled with the usual figure and outliers flagged but kept.
+
+    ``usual`` is the median of the store's days of the same weekday and, where it is
+    known whether the day was open, of those that were open or closed alike. Outliers
+    lie outside the interquartile fences of the same days.
+    """
+    calendar = store_calendar(spark, data_dir).select("Store", "Date", "Open", F.col("Sales").alias("reported"))
+    span = calendar.groupBy("Store").agg(F.min("Date").alias("first"), F.max("Date").alias("last"))
+    days = span.select("Store", F.explode(F.sequence("first", "last")).alias("Date")).join(
+        calendar, ["Store", "Date"], "left").withColumn("DayOfWeek", F.weekday("Date") + 1)
+    alike = ["Store", "DayOfWeek", "Open"]
+    # Each day counts among the days like it and, with Open null, among all of its weekday.
+    peers = calendar.where("reported is not null").select(
+        "Store", (F.weekday("Date") + 1).alias("DayOfWeek"), "reported",
+        F.explode(F.array_distinct(F.array("Open", F.lit(None).cast("int")))).alias("Open"))
+    quartiles = dist.exact_quantiles(peers, "reported", {"q1": 0.25, "usual": 0.5, "q3": 0.75}, alike).drop("n")
+    low, high = dist.fences(F.col("q1"), F.col("q3"))
+    outside = (F.col("reported") < low) | (F.col("reported") > high)
+    return join_on_keys(days, quartiles, alike, "left").select(
+        "Store", "Date", "DayOfWeek", "Open", "reported", "usual", F.coalesce("reported", "usual").alias("Sales"),
+        F.coalesce(outside, F.lit(False)).alias("outlier"))
+
+
+def store_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Sales of the open days among the last ``horizon`` calendar days, beside what
+    earlier days alone would have forecast from store, weekday and planned promotion."""
+    days = store_calendar(spark, data_dir).where("Open = 1 and Sales is not null").select(
+        "Store", "Date", "DayOfWeek", "Promo", "Sales")
+    dated = join_on_keys(days, days.agg(F.date_sub(F.max("Date"), horizon).alias("cut")), [])
+    ahead = dated.where("Date > cut").drop("cut")
+    found = event_forecast(dated.where("Date <= cut"), ahead, "Sales", ["Store", "DayOfWeek"], "Promo")
+    return found.select("Store", "Date", "Sales", "usual", "forecast")
