@@ -199,8 +199,11 @@ def judged(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataF
 
 
 def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns unchanged."""
-    alone = docs.select(F.col(text).alias("text"))
-    chances = _chances(stored(with_statistics(alone).drop("text"), "quality"))
+    """The rows of ``docs`` that the rules keep, with their columns unchanged.
+
+    Rows are stored with their statistics until all votes are counted: measuring
+    a text again would cost far more than reading it again.
+    """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
-    return _verdict(with_statistics(rows), chances).where("kept").select("row.*")
+    stats = stored(with_statistics(rows).drop("text"), "quality")
+    return _verdict(stats, _chances(stats)).where("kept").select("row.*")
