@@ -78,18 +78,19 @@ def cumulative_counts(
         ranked(crowd, F.col("__before") + F.col("__earlier"), *keys, "__slice"))
 
 
+def _counts(df: DataFrame, value: str, by: list[str], weight: str | None = None) -> DataFrame:
+    """``n`` per group and distinct usable value, always written alike, so that Spark
+    counts once where several steps of a job need it."""
+    w = F.col(weight) if weight else F.lit(1)
+    return df.where(usable(value)).groupBy(*by, value).agg(F.sum(w).cast("long").alias("n"))
+
+
 def _slabs(
     df: DataFrame, value: str, by: list[str], weight: str | None, per_octave: int
 ) -> tuple[DataFrame, DataFrame]:
     """Counts per group and distinct usable value; and per group and slab the number
     of distinct values (``__size``) and rows, the rows up to it and the group's."""
-    w = F.col(weight) if weight else F.lit(1)
-    counts = (
-        df.where(usable(value))
-        .groupBy(*by, value)
-        .agg(F.sum(w).cast("long").alias("n"))
-        .withColumn("__slab", value_slab(value, per_octave))
-    )
+    counts = _counts(df, value, by, weight).withColumn("__slab", value_slab(value, per_octave))
     slabs = counts.groupBy(*by, "__slab").agg(F.sum("n").alias("__slab_n"), F.count(F.lit(1)).alias("__size"))
     up_to = _window(by).orderBy("__slab").rowsBetween(Window.unboundedPreceding, 0)
     return counts, slabs.withColumns(
@@ -258,7 +259,7 @@ def outlier_report(
     f = fence_table if fence_table is not None else quantile_fences(df, value, by, **kw)
     extra = [c for c in f.columns if c not in by and c not in ("n", "lower", "upper")]
     x = F.col(value)
-    counts = df.where(usable(value)).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__m"))
+    counts = _counts(df, value, by).withColumnRenamed("n", "__m")
     return join_on_keys(counts, f.drop("n"), by).groupBy(*by).agg(
         F.sum("__m").alias("n"),
         *[F.max(c).alias(c) for c in extra],
