@@ -37,8 +37,9 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
     from, ``shingles`` holds the latter, and ``as_set`` turns it into the set at the
     comparison. In a bucket, every node is checked against the one
     that meets most others. Nodes that remain apart are then checked against all
-    others in their bucket inside the join, so only true links leave it. Buckets of
-    many nodes are cut into blocks, and every pair of blocks may go to a task of its own.
+    others in their bucket inside the join, so only true links leave it. Of all buckets
+    that two nodes share, the least one compares them. Buckets of many nodes are cut
+    into blocks, and every pair of blocks may go to a task of its own.
     """
     counts = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(met.join(counts, "bucket"), "shared")
@@ -70,16 +71,21 @@ def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], pe
                                      F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("blocks"))
         .where("least != most").select("bucket", F.col("main.component").alias("main"), "blocks")
     )
-    apart = placed.join(mixed, "bucket").join(sets, "node")
-    if as_set is not None:
-        apart = apart.withColumn("shingles", as_set(F.col("shingles")))
+    apart = placed.join(mixed, "bucket")
+    buckets = apart.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    apart = apart.join(buckets, "node").join(sets, "node")
     own, each = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     few = apart.where("component != main").withColumns({"block_2": own, "block": each}).select(
-        "bucket", "block", "block_2", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "shingles")])
+        "bucket", "block", "block_2", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "buckets", "shingles")])
     apart = apart.withColumns({"block": own, "block_2": each})
-    once = (F.col("component") == F.col("main")) | (F.col("node") < F.col("node_2"))
+    once = ((F.col("component") == F.col("main")) | (F.col("node") < F.col("node_2"))) & (
+        F.col("bucket") == F.array_min(F.array_intersect("buckets", "buckets_2")))
+    meet = ["bucket", "block", "block_2"]
+    if as_set is not None:  # sets are made where they meet, so that only their short form is shuffled
+        apart = apart.repartition(*meet).withColumn("shingles", as_set(F.col("shingles")))
+        few = few.repartition(*meet).withColumn("shingles_2", as_set(F.col("shingles_2")))
     more = (
-        apart.join(few, ["bucket", "block", "block_2"])
+        apart.join(few, meet)
         .where((F.col("component") != F.col("component_2")) & once
                & similar(F.col("shingles"), F.col("shingles_2"), percent))
         .select(F.col("node").alias("a"), F.col("node_2").alias("b"))

@@ -5,11 +5,13 @@ import os
 import random
 import subprocess
 import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from statframe.llm import bpe, exact_dedup, grouping, language, line_dedup
+from statframe.session import work_dir
 from tests.llm.test_corpus_operators import made_up_words
 
 
@@ -90,3 +92,27 @@ def test_recall_of_similar_long_lines(spark):
     got = {r.doc_id: r.group_doc for r in line_dedup.similar_lines(docs).collect()}
     linked = {i for i in range(0, len(rows), 2) if got[i + 1] == i}
     assert linked <= alike and len(alike) > 300 and len(alike - linked) <= 1
+
+
+def _invented_lines(rng, count, chars, blank=" "):
+    """Lines of random letters, made up for the test."""
+    letters = "abcdefghijklmnopqrstuvwxyzäöüß"
+    return [blank.join("".join(rng.choices(letters, k=7)) for _ in range(chars // 8)) for _ in range(count)]
+
+
+def test_lines_unlike_all_others_are_not_stored(spark):
+    lines = _invented_lines(random.Random(13), 3000, 400)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    folder = Path(work_dir(spark).removeprefix("file:")) / "corpus"
+    before = set(folder.glob("*"))
+    assert line_dedup.similar_lines(docs).where("kept").count() == len(lines)
+    written = sum(f.stat().st_size for d in set(folder.glob("*")) - before for f in d.glob("*.parquet"))
+    assert 0 < written < sum(len(x.encode()) for x in lines) / 3
+
+
+def test_long_lines_without_blanks_meet(spark):
+    lines = _invented_lines(random.Random(14), 200, 400, blank="")
+    texts = [f"{x}\n{x[:150]}-{x[150:]}\nsome {x}" for x in lines]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = line_dedup.similar_lines(docs).collect()
+    assert {(r.doc_id, r.group_doc, r.group_line) for r in rows} == {(i, i, 0) for i in range(200)}
