@@ -19,11 +19,15 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets share at least ``percent`` of their union."""
+    """Whether two sets share at least ``percent`` of their union.
+
+    The intersection, by far the costliest part, is named once: a join condition
+    computes it again for every mention.
+    """
     na, nb = F.size(a), F.size(b)
     fits = 100 * F.least(na, nb) >= percent * F.greatest(na, nb)
     both = F.size(F.array_intersect(a, b))
-    return fits & (100 * both >= percent * (na + nb - both))
+    return fits & ((100 + percent) * both >= percent * (na + nb))
 
 
 def similar_groups(met: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,

@@ -116,3 +116,11 @@ def test_long_lines_without_blanks_meet(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = line_dedup.similar_lines(docs).collect()
     assert {(r.doc_id, r.group_doc, r.group_line) for r in rows} == {(i, i, 0) for i in range(200)}
+
+
+def test_sets_are_intersected_once_per_comparison(spark):
+    alike = grouping.similar(F.col("a"), F.col("b"), 75)
+    assert str(alike).count("array_intersect") == 1
+    rows = [([1, 2, 3], [1, 2, 3, 4]), ([1, 2, 3, 4], [2, 3, 4, 5]), ([7], [7]), ([7], [8]), (list(range(7)), list(range(1, 8)))]
+    sets = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    assert [r[0] for r in sets.select(alike).collect()] == [True, False, True, False, True]
